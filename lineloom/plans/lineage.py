@@ -87,7 +87,7 @@ aggregate(sequence(1, coalesce(cardinality(next), 0) + 1),
 def column_lineage(plans: DataFrame) -> DataFrame:
     """``plan_id, position, from_column, input_source, to_column, output_source, status``."""
     edges = projection_edges(plans, with_depth=True)
-    moving = edges.where(~F.col("src_attr").eqNullSafe(F.col("out_attr")))
+    moving = edges.where(F.col("out_attr").isNotNull() & ~F.col("src_attr").eqNullSafe(F.col("out_attr")))
     best = moving.groupBy("plan_id", "out_attr").agg(
         F.min_by("src_attr", F.struct("depth", "op_id", "position")).alias("src")
     )

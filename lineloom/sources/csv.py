@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TEXT_OPTIONS = {
+    # Times are written and parsed without a zone offset, so a time read back is the same
+    # wall-clock value whether it is typed with or without a time zone.
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
