@@ -297,3 +297,15 @@ JOIN catalog c ON c.pid = x.pid AND c.attr_id = x.attr_id
 WHERE c.attr_name IS NOT NULL
 GROUP BY 1, 2
 """
+
+# Plans carried by plan messages instead of stored documents.
+_MESSAGE_PLANS_CTE = """
+found AS (
+  SELECT seq AS doc_id, j AS p FROM (
+    SELECT DISTINCT application_id, seq, body, CASE WHEN json_valid(body) THEN json(body) END AS j
+    FROM listener_messages WHERE kind = 'plan')
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.id') = 'VARCHAR'
+)
+"""
+
+STREAMING_COLUMN_LINEAGE_SQL = COLUMN_LINEAGE_SQL.replace(DOCUMENTS_CTE, _MESSAGE_PLANS_CTE)

@@ -33,20 +33,23 @@ def distinct_apps(app_runs: DataFrame) -> DataFrame:
     return app_runs.dropDuplicates(["application_id"])
 
 
-def run_envelopes(messages: DataFrame, app_runs: DataFrame, dispatcher: str | None = None) -> DataFrame:
+def run_envelopes(
+    messages: DataFrame, app_runs: DataFrame, dispatcher: str | None = None, deduplicate: bool = True
+) -> DataFrame:
     """One envelope per distinct plan message whose body is a plan.
 
     Columns: ``application_id, seq, plan_id, application, timestamp, run_date, path, fs_uri,
     fs_path, received_at, plan`` (the plan VARIANT) and ``dispatcher``. ``application`` is the
     configured program name unless blank or unknown, then the application id. With
     ``dispatcher`` given, only applications configured with it are kept (inner lookup).
+    ``deduplicate=False`` leaves redeliveries to the caller (a stream drops them itself).
     """
     apps = distinct_apps(app_runs).select(
         "application_id", "app_name", "program_name", "archive_folder", "sidecar_file", "dispatcher"
     )
     if dispatcher is not None:
         apps = apps.where(F.col("dispatcher") == dispatcher)
-    plans = plan_messages(messages)
+    plans = plan_messages(messages, deduplicate=deduplicate)
     joined = plans.join(checked_broadcast(apps), "application_id", "inner" if dispatcher else "left")
     program = F.col("program_name")
     application = F.when(program.isNull() | (F.trim(program) == ""), F.col("application_id")).otherwise(program)

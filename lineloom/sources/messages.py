@@ -18,12 +18,13 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(KEY)
 
 
-def plan_messages(messages: DataFrame) -> DataFrame:
+def plan_messages(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct plan messages whose body is a JSON object with a string id.
 
     Adds ``plan`` (the parsed body) and ``body_plan_id`` (its id).
     """
-    parsed = dedup_messages(messages).where(F.col("kind") == "plan").withColumn(
+    msgs = dedup_messages(messages) if deduplicate else messages
+    parsed = msgs.where(F.col("kind") == "plan").withColumn(
         "plan", F.try_parse_json("body")
     )
     return parsed.where(F.expr(is_string("try_variant_get(plan, '$.id')"))).withColumn(
