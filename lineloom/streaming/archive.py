@@ -1,7 +1,9 @@
 """Run envelopes written continuously as plan messages arrive.
 
-Redelivered messages are dropped within the event-time watermark (copies share their
-``received_at``). Each micro-batch writes its envelopes as JSON grouped by run date, an index
+Redelivered messages are dropped by their (application, sequence number) key, which holds
+every key seen in the state store; with a ``watermark`` the keys are kept only until the
+event-time watermark passes them (copies share their ``received_at``), which bounds the
+state but drops anything arriving later than the watermark allows. Each micro-batch writes its envelopes as JSON grouped by run date, an index
 row per envelope, and the plan messages whose body is not a plan. Every output of a batch
 lands in partitions named after the batch and replaces only those when the batch is replayed
 after a restart, so envelopes are neither lost nor repeated.
@@ -27,15 +29,18 @@ def start_archive_dispatch(
     root: str,
     checkpoint: str,
     dispatcher: str = "aws",
-    watermark: str = "6 hours",
+    watermark: str | None = None,
     **trigger,
 ) -> StreamingQuery:
     """Write ``root/archive`` (envelopes), ``root/index`` and ``root/rejected``."""
-    fresh = (
-        messages.withColumn("event_time", F.col("received_at").cast("timestamp"))
-        .withWatermark("event_time", watermark)
-        .dropDuplicatesWithinWatermark(["application_id", "seq"])
-    )
+    if watermark:
+        fresh = (
+            messages.withColumn("event_time", F.col("received_at").cast("timestamp"))
+            .withWatermark("event_time", watermark)
+            .dropDuplicatesWithinWatermark(["application_id", "seq"])
+        )
+    else:
+        fresh = messages.dropDuplicates(["application_id", "seq"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         plans = batch.where(F.col("kind") == "plan").persist()

@@ -1,11 +1,14 @@
 """Event pairing on the message stream.
 
-Messages of one application can arrive before lower sequence numbers of the same
-application. Each application's state keeps the pending plan and a buffer of messages that
-arrived early; a message is applied only when every lower sequence number has been applied
-(sequence numbers count up from ``first_seq`` without gaps), or once the event-time
-watermark has passed it, after which nothing earlier can still arrive. Redeliveries of an
-applied sequence number are dropped. Results are appended to a parquet table.
+Messages of one application can arrive in any order. Each application's state keeps the
+pending plan, the next sequence number to apply and a buffer of messages that arrived
+early; a message is applied only when every lower sequence number has been applied
+(sequence numbers count up from ``first_seq`` without gaps), so the result does not depend
+on arrival order. Redeliveries of an applied sequence number are dropped.
+
+With a ``watermark`` the buffer also lets go of a message once the event-time watermark
+has passed it, skipping missing numbers; that bounds the state when gaps are possible but
+is only right if arrival is never later than the watermark allows.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ STATE_SCHEMA = (
 )
 
 
-def _pair_step(first_seq: int):
+def _pair_step(first_seq: int, release_by_watermark: bool):
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (app,) = key
         if state.exists:
@@ -39,11 +42,11 @@ def _pair_step(first_seq: int):
                     s = int(s)
                     if s >= next_seq and s not in buf:
                         buf[s] = (k, None if pd.isna(p) else p, int(a))
-        watermark_ms = state.getCurrentWatermarkMs()
+        watermark_ms = state.getCurrentWatermarkMs() if release_by_watermark else -1
         out = []
         for s in sorted(buf):
             kind, plan, at_ms = buf[s]
-            if s != next_seq and at_ms >= watermark_ms:
+            if s != next_seq and (not release_by_watermark or at_ms >= watermark_ms):
                 break
             if kind == "plan":
                 pending, pending_seq = plan, s
@@ -67,7 +70,7 @@ def _pair_step(first_seq: int):
                 [buf[s][2] for s in keys],
             )
         )
-        if keys:
+        if keys and release_by_watermark:
             state.setTimeoutTimestamp(max(min(buf[s][2] for s in keys) + 1, watermark_ms + 1))
         yield pd.DataFrame(out, columns=["application_id", "seq", "plan_id", "plan_seq", "status"]).astype(
             {"seq": "int64", "plan_seq": "Int64"}
@@ -76,7 +79,7 @@ def _pair_step(first_seq: int):
     return step
 
 
-def pair_event_stream(messages: DataFrame, watermark: str = "2 hours", first_seq: int = 1) -> DataFrame:
+def pair_event_stream(messages: DataFrame, watermark: str | None = None, first_seq: int = 1) -> DataFrame:
     """Streaming pairing results, one row per event message once it is decided."""
     src = messages.select(
         "application_id",
@@ -84,13 +87,20 @@ def pair_event_stream(messages: DataFrame, watermark: str = "2 hours", first_seq
         "kind",
         "plan_id",
         F.col("received_at").cast("timestamp").alias("event_time"),
-    ).withWatermark("event_time", watermark).withColumn("at_ms", F.unix_millis("event_time"))
+    )
+    timeout = GroupStateTimeout.NoTimeout
+    if watermark:
+        src = src.withWatermark("event_time", watermark)
+        timeout = GroupStateTimeout.EventTimeTimeout
+    src = src.withColumn("at_ms", F.unix_millis("event_time"))
     return src.groupBy("application_id").applyInPandasWithState(
-        _pair_step(first_seq), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        _pair_step(first_seq, bool(watermark)), OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout
     )
 
 
-def start_event_pairing(messages: DataFrame, table: str, checkpoint: str, watermark: str = "2 hours", **trigger) -> StreamingQuery:
+def start_event_pairing(
+    messages: DataFrame, table: str, checkpoint: str, watermark: str | None = None, **trigger
+) -> StreamingQuery:
     """Append pairing results to the parquet table ``table``."""
     return (
         pair_event_stream(messages, watermark)
