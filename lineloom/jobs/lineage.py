@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lineloom.operators.reachability import shortest_hops
 from lineloom.plans import catalog, graph
 from lineloom.plans import lineage as lin
-from lineloom.session import output_dir
+from lineloom.session import materialize, output_dir
 from lineloom.sources.plan_documents import parse_documents, plans_from_documents, quarantine_parsed
 from lineloom.sources.plan_documents import read_plans as read_plan_documents
 from lineloom.sources.tables import read_table
@@ -16,8 +16,14 @@ from lineloom.sources.tables import read_table
 LINEAGE_COLUMNS = ["plan_id", "position", "from_column", "input_source", "to_column", "output_source", "status"]
 
 
-def _plans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plans_from_documents(read_table(spark, tables_dir, "plan_files"))
+def _plans(spark: SparkSession, tables_dir: str, shared: bool = True) -> DataFrame:
+    """Stored plans, one row per plan id.
+
+    ``shared``: the job reads the plans in several branches, so they are parsed once into
+    the checkpoint folder; a job with one branch reads them straight from the documents.
+    """
+    plans = plans_from_documents(read_table(spark, tables_dir, "plan_files"), with_json=False)
+    return materialize(plans) if shared else plans
 
 
 def read_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,29 +41,29 @@ def read_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attribute_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name of each attribute id in each plan."""
-    return catalog.attribute_catalog(_plans(spark, tables_dir))
+    return catalog.attribute_catalog(_plans(spark, tables_dir, shared=False))
 
 
 def input_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input file behind each column a plan reads."""
-    return catalog.input_columns(_plans(spark, tables_dir))
+    return catalog.input_columns(_plans(spark, tables_dir, shared=False))
 
 
 def expression_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last direct attribute child of each expression."""
-    return catalog.expression_inputs(_plans(spark, tables_dir))
+    return catalog.expression_inputs(_plans(spark, tables_dir, shared=False))
 
 
 def output_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns each plan writes, by position, with the write target."""
-    return catalog.output_columns(_plans(spark, tables_dir)).select(
+    return catalog.output_columns(_plans(spark, tables_dir, shared=False)).select(
         "plan_id", F.col("position").cast("int"), "attr_id", "output_source"
     )
 
 
 def upstream_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every operation a plan's write depends on, with its distance from the write."""
-    return graph.upstream_operations(_plans(spark, tables_dir)).select(
+    return graph.upstream_operations(_plans(spark, tables_dir, shared=False)).select(
         "plan_id", "op_id", "name", F.col("depth").cast("int")
     )
 
@@ -77,7 +83,7 @@ def column_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _lineage_outputs(spark: SparkSession, tables_dir: str, job: str, with_quarantine: bool) -> DataFrame:
     root = output_dir(spark, job)
     docs = read_table(spark, tables_dir, "plan_files")
-    lines = lin.report_lines(lin.column_lineage(plans_from_documents(docs)))
+    lines = lin.report_lines(lin.column_lineage(materialize(plans_from_documents(docs, with_json=False))))
     lines.write.mode("overwrite").parquet(f"{root}/lineage")
     stored = spark.read.parquet(f"{root}/lineage")
     stored.select("line").write.mode("overwrite").text(f"{root}/report")
@@ -110,12 +116,12 @@ def source_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_lineage_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which input sources each output source was written from."""
-    return lin.table_lineage_edges(_plans(spark, tables_dir))
+    return lin.table_lineage_edges(_plans(spark, tables_dir, shared=False))
 
 
 def transitive_table_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All upstream sources of every output source, across plans, with the fewest hops."""
-    edges = lin.table_lineage_edges(_plans(spark, tables_dir)).select(
+    edges = lin.table_lineage_edges(_plans(spark, tables_dir, shared=False)).select(
         F.col("input_source").alias("src"), F.col("output_source").alias("dst")
     )
     seeds = edges.select(F.col("src").alias("start"), F.col("dst").alias("node"), F.lit(1).alias("hops"))
@@ -150,27 +156,27 @@ def transitive_column_lineage(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def operation_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each operation name across all plans."""
-    return graph.operation_name_counts(_plans(spark, tables_dir))
+    return graph.operation_name_counts(_plans(spark, tables_dir, shared=False))
 
 
 def plan_shape_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and depth of every plan."""
-    return graph.plan_shape_stats(_plans(spark, tables_dir))
+    return graph.plan_shape_stats(_plans(spark, tables_dir, shared=False))
 
 
 def orphan_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operations a plan records that its write does not depend on."""
-    return graph.orphan_operations(_plans(spark, tables_dir))
+    return graph.orphan_operations(_plans(spark, tables_dir, shared=False))
 
 
 def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Child links pointing to no recorded operation."""
-    return graph.dangling_references(_plans(spark, tables_dir))
+    return graph.dangling_references(_plans(spark, tables_dir, shared=False))
 
 
 def cyclic_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plans whose graph, as reached from the write, holds a cycle."""
-    return graph.cyclic_plans(_plans(spark, tables_dir))
+    return graph.cyclic_plans(_plans(spark, tables_dir, shared=False))
 
 
 def output_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

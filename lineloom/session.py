@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. AQE re-plans joins and coalesces shuffle partitions at
 # runtime, and splits skewed partitions of sort-merge joins (a hot key such as one busy
@@ -64,3 +64,13 @@ def output_dir(spark: SparkSession, job: str) -> str:
     if not base:
         base = checkpoint_dir(spark).rstrip("/") + "-output"
     return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    For an intermediate table that several branches of one job read (such as the parsed
+    plans), so the work before it runs once and the lineage of later steps starts here.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

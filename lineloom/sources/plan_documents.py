@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineloom.functions.json import as_array, is_object, is_string
+from lineloom.sources.tables import spread
 
 # Declared types of the plan fields the lineage jobs read.
 READS_TYPE = "array<struct<id:string,inputSources:array<string>,output:array<string>>>"
@@ -48,13 +49,8 @@ PLANS_SQL = f"""CASE WHEN {_ELEMENTS} IS NOT NULL
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add ``doc_id`` (row identity, repeats kept apart) and ``doc`` (the parsed body)."""
-    return documents.select(
-        F.monotonically_increasing_id().alias("doc_id"),
-        "path",
-        "modified_at",
-        "body",
-        F.try_parse_json("body").alias("doc"),
-    )
+    ided = documents.select(F.monotonically_increasing_id().alias("doc_id"), "path", "modified_at", "body")
+    return spread(ided).withColumn("doc", F.try_parse_json("body"))
 
 
 def document_plans(parsed: DataFrame) -> DataFrame:
@@ -113,14 +109,20 @@ def read_plans(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     parsed = parse_documents(documents)
     found = typed_plans(document_plans(parsed), keep=("doc_id",))
-    files = found.groupBy("plan_id").agg(F.count_distinct("doc_id").alias("files"))
-    plans = distinct_plans(found.drop("doc_id")).join(files, "plan_id")
+    fields = [c for c in found.columns if c not in ("doc_id", "plan_id")]
+    plans = found.groupBy("plan_id").agg(
+        *[F.first(c).alias(c) for c in fields], F.count_distinct("doc_id").alias("files")
+    )
     return plans, quarantine_parsed(parsed)
 
 
-def plans_from_documents(documents: DataFrame) -> DataFrame:
-    """Typed plans of a document table, one per plan id (without file counts)."""
-    return distinct_plans(typed_plans(document_plans(parse_documents(documents))))
+def plans_from_documents(documents: DataFrame, with_json: bool = True) -> DataFrame:
+    """Typed plans of a document table, one per plan id (without file counts).
+
+    ``with_json=False`` leaves out ``plan_json`` for jobs that only walk the plan.
+    """
+    plans = typed_plans(document_plans(parse_documents(documents)))
+    return distinct_plans(plans if with_json else plans.drop("plan_json"))
 
 
 def quarantine_parsed(parsed: DataFrame) -> DataFrame:

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lineloom.plans.lineage import column_lineage
+from lineloom.session import materialize
 from lineloom.sources.messages import plan_messages
 from lineloom.sources.plan_documents import distinct_plans, typed_plans
 
 
 def lineage_of_messages(messages: DataFrame) -> DataFrame:
     """Column lineage of the plan messages in a (static) batch of messages."""
-    plans = plan_messages(messages, deduplicate=False)
-    return column_lineage(distinct_plans(typed_plans(plans)))
+    plans = typed_plans(plan_messages(messages, deduplicate=False)).drop("plan_json")
+    return column_lineage(materialize(distinct_plans(plans)))
 
 
 def start_lineage_table(messages: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
