@@ -142,3 +142,27 @@ def append_to_archive(spark: SparkSession, messages: DataFrame, app_runs: DataFr
         "run_date",
         F.coalesce("origin", F.lit("new")).alias("origin"),
     )
+
+
+def archive_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per application configured for the archive writer: distinct plans it sent, how many of
+    them are found in the stored lineage documents (any layout), and how many are missing."""
+    from lineloom.sources.messages import plan_messages
+
+    msgs, apps = _inputs(spark, tables_dir)
+    archived_apps = arc.distinct_apps(apps).where(F.col("dispatcher") == "aws").select("application_id")
+    sent = (
+        plan_messages(msgs)
+        .join(arc.checked_broadcast(archived_apps), "application_id", "left_semi")
+        .select("application_id", F.col("body_plan_id").alias("plan_id"))
+        .distinct()
+    )
+    stored = (
+        document_plans(parse_documents(read_table(spark, tables_dir, "plan_files")))
+        .select(F.expr("try_variant_get(plan, '$.id', 'string')").alias("plan_id"), F.lit(True).alias("found"))
+        .distinct()
+    )
+    counted = sent.join(stored, "plan_id", "left").groupBy("application_id").agg(
+        F.count(F.lit(1)).alias("sent"), F.count("found").alias("stored")
+    )
+    return counted.withColumn("missing", F.col("sent") - F.col("stored"))

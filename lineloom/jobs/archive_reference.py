@@ -141,3 +141,13 @@ FROM writes WHERE path IS NOT NULL GROUP BY path
 
 WRITE_SIDECARS_SQL = _SIDECAR_TEMPLATE.format(app_filter="")
 SIDECAR_LINEAGE_DISPATCH_SQL = _SIDECAR_TEMPLATE.format(app_filter="AND dispatcher = 's3'")
+
+ARCHIVE_COVERAGE_SQL = _ENVELOPE_CTE.replace("WITH ", "WITH " + DOCUMENTS_CTE + ", ", 1) + """,
+stored AS (SELECT DISTINCT json_extract_string(p, '$.id') AS plan_id FROM found),
+sent AS (
+  SELECT DISTINCT pm.application_id, pm.pid AS plan_id FROM pm
+  JOIN apps a ON a.application_id = pm.application_id WHERE a.dispatcher = 'aws'
+)
+SELECT s.application_id, COUNT(*) AS sent, COUNT(t.plan_id) AS stored, COUNT(*) - COUNT(t.plan_id) AS missing
+FROM sent s LEFT JOIN stored t ON t.plan_id = s.plan_id GROUP BY s.application_id
+"""

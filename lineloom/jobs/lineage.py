@@ -187,3 +187,22 @@ def output_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_column_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns each input file is read with, across all plans."""
     return lin.source_column_catalog(_plans(spark, tables_dir))
+
+
+def write_mode_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Output sources that some plans append to and others overwrite.
+
+    Two jobs sharing a target with different write modes usually means one of them clobbers
+    or duplicates the other's data. Counts distinct plans (one per plan id) per mode.
+    """
+    plans = _plans(spark, tables_dir, shared=False).where(
+        F.col("output_source").isNotNull() & F.col("write_append").isNotNull()
+    )
+    return (
+        plans.groupBy("output_source")
+        .agg(
+            F.count(F.when(F.col("write_append"), 1)).alias("append_plans"),
+            F.count(F.when(~F.col("write_append"), 1)).alias("overwrite_plans"),
+        )
+        .where((F.col("append_plans") > 0) & (F.col("overwrite_plans") > 0))
+    )

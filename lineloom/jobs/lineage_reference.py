@@ -309,3 +309,13 @@ found AS (
 """
 
 STREAMING_COLUMN_LINEAGE_SQL = COLUMN_LINEAGE_SQL.replace(DOCUMENTS_CTE, _MESSAGE_PLANS_CTE)
+
+WRITE_MODE_CONFLICTS_SQL = PLAN_PARTS_CTE + """
+SELECT os AS output_source, count_if(ap) AS append_plans, count_if(NOT ap) AS overwrite_plans FROM (
+  SELECT json_extract_string(p, '$.operations.write.outputSource') AS os,
+         CASE WHEN json_type(p, '$.operations.write.append') = 'BOOLEAN'
+              THEN CAST(json_extract_string(p, '$.operations.write.append') AS BOOLEAN) END AS ap
+  FROM plans)
+WHERE os IS NOT NULL AND ap IS NOT NULL
+GROUP BY os HAVING count_if(ap) > 0 AND count_if(NOT ap) > 0
+"""

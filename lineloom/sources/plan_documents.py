@@ -78,6 +78,10 @@ def plan_columns(plan: str = "plan") -> list:
         get("$.id", "string").alias("plan_id"),
         get("$.operations.write.outputSource", "string").alias("output_source"),
         get("$.operations.write.childIds", "array<string>").alias("write_children"),
+        F.when(
+            F.expr(f"schema_of_variant(try_variant_get({plan}, '$.operations.write.append')) = 'BOOLEAN'"),
+            get("$.operations.write.append", "boolean"),
+        ).alias("write_append"),
         get("$.operations.reads", READS_TYPE).alias("reads"),
         get("$.operations.other", OTHER_TYPE).alias("other"),
         get("$.attributes", ATTRIBUTES_TYPE).alias("attributes"),
