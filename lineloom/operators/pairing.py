@@ -17,19 +17,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineloom.sources.messages import dedup_messages
 
 DEFAULT_RANGE = 4096
 
 
-def latest_plan_before(messages: DataFrame, range_size: int = DEFAULT_RANGE) -> DataFrame:
+def latest_plan_before(ranged: DataFrame) -> DataFrame:
     """Add ``prev_plan``: ``struct(seq, plan_id)`` of the latest plan message before each row.
 
-    ``messages`` must be distinct on ``(application_id, seq)``.
+    ``ranged`` holds distinct messages with their ``seq_range``, partitioned by
+    ``(application_id, seq_range)``: each range is scanned where it lies.
     """
-    m = messages.withColumn("seq_range", F.expr(f"seq div {range_size}"))
     plan_mark = F.when(F.col("kind") == "plan", F.struct("seq", "plan_id"))
-    per_range = m.groupBy("application_id", "seq_range").agg(F.max(plan_mark).alias("range_last"))
+    per_range = ranged.groupBy("application_id", "seq_range").agg(F.max(plan_mark).alias("range_last"))
     earlier = Window.partitionBy("application_id").orderBy("seq_range").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -39,7 +38,7 @@ def latest_plan_before(messages: DataFrame, range_size: int = DEFAULT_RANGE) ->
     within = Window.partitionBy("application_id", "seq_range").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    local = m.withColumn("local_prev", F.max(plan_mark).over(within))
+    local = ranged.withColumn("local_prev", F.max(plan_mark).over(within))
     return (
         local.join(carry, ["application_id", "seq_range"], "left")
         .withColumn("prev_plan", F.coalesce("local_prev", "carried"))
@@ -47,10 +46,20 @@ def latest_plan_before(messages: DataFrame, range_size: int = DEFAULT_RANGE) ->
     )
 
 
+def ranged_messages(messages: DataFrame, range_size: int = DEFAULT_RANGE) -> DataFrame:
+    """Distinct messages with their ``seq_range``, partitioned by application and range.
+
+    Copies of a message share its sequence number, so they meet in one partition and the
+    same partitioning serves the dedup, the per-range scan and the range summaries.
+    """
+    keyed = messages.select("application_id", "seq", "kind", "plan_id").where(F.col("application_id").isNotNull())
+    ranged = keyed.withColumn("seq_range", F.expr(f"seq div {range_size}"))
+    return ranged.repartition("application_id", "seq_range").distinct()
+
+
 def pair_events(messages: DataFrame, range_size: int = DEFAULT_RANGE) -> DataFrame:
     """``application_id, seq, plan_id, plan_seq, status`` for every distinct event message."""
-    msgs = dedup_messages(messages).select("application_id", "seq", "kind", "plan_id")
-    events = latest_plan_before(msgs, range_size).where(F.col("kind") == "event")
+    events = latest_plan_before(ranged_messages(messages, range_size)).where(F.col("kind") == "event")
     names_it = F.col("plan_id") == F.col("prev_plan.plan_id")
     matching = events.where(names_it)
     first = matching.groupBy("application_id", F.col("prev_plan.seq").alias("plan_seq")).agg(

@@ -14,8 +14,14 @@ KEY = ["application_id", "seq"]
 
 
 def dedup_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``(application_id, seq)``; the copies are equal, so any one is kept."""
-    return messages.dropDuplicates(KEY)
+    """One row per ``(application_id, seq)``.
+
+    Redeliveries are exact copies, so dropping repeated rows is the same as keeping one row
+    per key; it runs as a hash aggregation that already merges copies before the shuffle.
+    Every message has a sender, which is stated here so that all uses of the result share
+    one plan.
+    """
+    return messages.where(F.col("application_id").isNotNull()).distinct()
 
 
 def plan_messages(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
