@@ -1,35 +1,18 @@
-"""Tests and extractions on JSON text, evaluated on the JVM through Spark's VARIANT type.
+"""Tests and extractions on JSON held in Spark's VARIANT type, as SQL expression text.
 
-Bodies are parsed once with ``try_parse_json`` (NULL when the text is not JSON); the helpers
-below then read fields from the binary variant without re-parsing the text.
+Bodies are parsed once with ``try_parse_json`` (NULL when the text is not JSON); these
+helpers then read fields from the binary variant on the executors without re-parsing text.
+Each takes the SQL text of a variant expression and returns SQL text, so they compose
+inside higher-order functions as well as in ``F.expr``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Variant type names that hold whole numbers. parse_json stores 3.0 as DECIMAL(1,0), so a
 # decimal of scale 0 is whole as well.
 _INTEGRAL_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 
 
-def parse(text: Column | str) -> Column:
-    """VARIANT of the JSON text, NULL for NULL, empty or malformed text."""
-    col = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(col)
-
-
-def field(variant: str, path: str) -> str:
-    """SQL text for the sub-variant at ``path`` (``$.a.b``); NULL when absent."""
-    return f"try_variant_get({variant}, '{path}')"
-
-
-def type_of(variant_sql: str) -> str:
-    """SQL text for the variant's type name, e.g. ``STRING`` or ``OBJECT<...>``."""
-    return f"schema_of_variant({variant_sql})"
-
-
 def is_string(variant_sql: str) -> str:
     """SQL test: the variant holds a JSON string (not a number or object cast to text)."""
     return f"coalesce(schema_of_variant({variant_sql}) = 'STRING', false)"
@@ -45,16 +28,6 @@ def as_array(variant_sql: str) -> str:
     return f"try_variant_get({variant_sql}, '$', 'array<variant>')"
 
 
-def string_or_null(variant_sql: str) -> str:
-    """SQL text for a JSON string value, NULL for any other type."""
-    return f"CASE WHEN {is_string(variant_sql)} THEN try_variant_get({variant_sql}, '$', 'string') END"
-
-
-def as_text(variant_sql: str) -> str:
-    """SQL text for a value as text: strings as they are, other values as their JSON text."""
-    return f"try_variant_get({variant_sql}, '$', 'string')"
-
-
 def whole_number(variant_sql: str) -> str:
     """SQL text for a JSON number with no fractional part, as BIGINT; NULL otherwise."""
     t = f"schema_of_variant({variant_sql})"

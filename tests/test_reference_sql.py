@@ -76,5 +76,7 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, name, folder):
     tables = os.path.join(data_root(), folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
     job, sql = CASES[name]
     assert_same_rows(job(spark, tables), duck(tables), sql)

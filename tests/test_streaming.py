@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from lineloom.operators.pairing import pair_events
 from lineloom.streaming import page_views as s_views
