@@ -9,7 +9,8 @@ from lineloom.operators.reachability import shortest_hops
 from lineloom.plans import catalog, graph
 from lineloom.plans import lineage as lin
 from lineloom.session import materialize, output_dir
-from lineloom.sources.plan_documents import parse_documents, plans_from_documents, quarantine_parsed
+from lineloom.sources.messages import plan_messages
+from lineloom.sources.plan_documents import distinct_plans, parse_documents, plans_from_documents, quarantine_parsed, typed_plans
 from lineloom.sources.plan_documents import read_plans as read_plan_documents
 from lineloom.sources.tables import read_table
 
@@ -206,3 +207,25 @@ def write_mode_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where((F.col("append_plans") > 0) & (F.col("overwrite_plans") > 0))
     )
+
+
+def lineage_by_application(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the lineage of each application's plans resolves.
+
+    Plans are the distinct plan messages whose body is a plan; a plan id sent twice is one
+    plan. Per sending application: ``plans`` it sent and the ``resolved``, ``computed`` and
+    ``unresolved`` written columns of those plans.
+    """
+    sent = plan_messages(read_table(spark, tables_dir, "listener_messages"))
+    senders = sent.select("application_id", F.col("body_plan_id").alias("plan_id")).distinct()
+    plans = materialize(distinct_plans(typed_plans(sent).drop("plan_json")))
+
+    def n(status: str):
+        return F.count(F.when(F.col("status") == status, 1)).alias(status)
+
+    per_plan = lin.column_lineage(plans).groupBy("plan_id").agg(n("resolved"), n("computed"), n("unresolved"))
+    joined = senders.join(per_plan, "plan_id", "left")
+    return joined.groupBy("application_id").agg(
+        F.count_distinct("plan_id").alias("plans"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("resolved", "computed", "unresolved")],
+    )

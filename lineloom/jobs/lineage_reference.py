@@ -319,3 +319,16 @@ SELECT os AS output_source, count_if(ap) AS append_plans, count_if(NOT ap) AS ov
 WHERE os IS NOT NULL AND ap IS NOT NULL
 GROUP BY os HAVING count_if(ap) > 0 AND count_if(NOT ap) > 0
 """
+
+LINEAGE_BY_APPLICATION_SQL = PLAN_PARTS_CTE.replace(DOCUMENTS_CTE, _MESSAGE_PLANS_CTE) + """,
+senders AS (
+  SELECT DISTINCT application_id, json_extract_string(j, '$.id') AS pid FROM (
+    SELECT DISTINCT application_id, seq, body, CASE WHEN json_valid(body) THEN json(body) END AS j
+    FROM listener_messages WHERE kind = 'plan')
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.id') = 'VARCHAR'
+)
+SELECT s.application_id, COUNT(DISTINCT s.pid) AS plans,
+       count_if(l.status = 'resolved') AS resolved, count_if(l.status = 'computed') AS computed,
+       count_if(l.status = 'unresolved') AS unresolved
+FROM senders s LEFT JOIN lineage l ON l.plan_id = s.pid GROUP BY s.application_id
+"""

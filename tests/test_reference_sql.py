@@ -69,6 +69,7 @@ CASES = {
     "page_view_dedup": (page_views.page_view_dedup, P.PAGE_VIEW_DEDUP_SQL),
     "write_mode_conflicts": (lineage.write_mode_conflicts, L.WRITE_MODE_CONFLICTS_SQL),
     "archive_coverage": (archive.archive_coverage, A.ARCHIVE_COVERAGE_SQL),
+    "lineage_by_application": (lineage.lineage_by_application, L.LINEAGE_BY_APPLICATION_SQL),
 }
 
 
