@@ -23,6 +23,7 @@ def sample_bodies():
 
 
 def test_envelope_and_path(spark):
+    # A made-up run of a made-up application.
     at = dt.datetime(2024, 1, 2, 3, 4, 5, 50000)
     plan = sample_bodies()["P1"]
     msgs = spark.createDataFrame([("app-7", 1, "plan", "P1", plan, at)], MSG_SCHEMA)
@@ -94,6 +95,7 @@ def test_sidecars_last_write_wins(spark, scratch):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up damaged documents: NULL, blank, cut short, an HTML error page, JSON without a plan.
     docs = spark.createDataFrame(
         [("a", None), ("b", "  "), ("c", '{"id": "x",'), ("d", "<html>error</html>"), ("e", "[]"), ("f", '{"id": 5}'),
          ("g", '{"executionPlan": {"id": "s"}}')],

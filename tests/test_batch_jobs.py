@@ -8,6 +8,8 @@ from lineloom.jobs import page_views as pv
 from lineloom.jobs import payroll
 from lineloom.sources.csv import csv_scan, csv_sink, single_file_csv_sink
 
+# Made-up staff and department rows for the test, with an unknown department, an unused
+# one, empty cells, -1 salaries and a repeated name.
 EMP = """emp_id,name,manager_id,year_joined,dept_id,gender,Salary\r
 1,Smith,-1,2018,10,M,3000\r
 2,Rose,1,2010,20,M,4000\r
@@ -49,6 +51,7 @@ def test_single_file_sink_replaces_folder(spark, scratch):
     assert csv_scan(spark, target, "n BIGINT").count() == 3
 
 
+# Made-up page-view rows for the test.
 VIEWS = [
     ("en", "A", 11, 1001), ("en", "B", 10, 5000), ("de", "C", 50, 1000), ("xx", "D", 20, 2000), ("de", "E", None, 2000),
     ("en ", "F", 99, 9999),  # a trailing blank: matches no code
