@@ -6,9 +6,11 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# A lookup side is broadcast only when counted at or below this many rows.
+# A lookup side is broadcast only when measured at or below both limits.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def threshold_filter(df: DataFrame, tests: Mapping[str, float]) -> DataFrame:
@@ -30,13 +32,42 @@ def literal_column(df: DataFrame, name: str, value) -> DataFrame:
     return df.withColumn(name, F.lit(value))
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast if it has at most ``max_rows`` rows.
+# Bytes of one value of a fixed-width type.
+_FIXED_WIDTH = {
+    T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.FloatType: 4, T.DateType: 4,
+    T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8, T.DecimalType: 16,
+}
 
-    The count runs once; a larger side stays a shuffle join, where adaptive execution still
-    splits skewed keys.
+
+def _width(field: T.StructField):
+    col = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(col), F.lit(0))
+    for typ, size in _FIXED_WIDTH.items():
+        if isinstance(field.dataType, typ):
+            return F.lit(size)
+    return F.coalesce(F.octet_length(F.to_json(col)), F.lit(0))
+
+
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Rows and bytes of ``df`` in one pass: text and binary columns by their length, nested
+    columns by the length of their JSON text, other columns by their type's fixed size."""
+    widths = [_width(f) for f in df.schema.fields]
+    row_bytes = sum(widths[1:], widths[0]) if widths else F.lit(0)
+    rows, size = df.select(row_bytes.alias("b")).agg(F.count(F.lit(1)), F.sum("b")).first()
+    return int(rows), int(size or 0)
+
+
+def checked_broadcast(
+    small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark ``small`` for broadcast if it is measured within ``max_rows`` and ``max_bytes``.
+
+    The measurement runs once over the lookup side; a larger side stays a shuffle join, where
+    adaptive execution still splits skewed keys.
     """
-    return F.broadcast(small) if small.count() <= max_rows else small
+    rows, size = measured_size(small)
+    return F.broadcast(small) if rows <= max_rows and size <= max_bytes else small
 
 
 def lookup_join(

@@ -78,3 +78,13 @@ def test_copy_keeps_text_and_nulls(spark, scratch):
     csv_sink(views, src, header=True)
     got = pv.page_view_copy_csv(spark, src, os.path.join(scratch, "copy"))
     assert sorted(got.collect(), key=str) == sorted(views.collect(), key=str)
+
+
+def test_broadcast_only_within_measured_size(spark):
+    from lineloom.operators.relational import checked_broadcast, measured_size
+
+    df = spark.createDataFrame([("abc", 1), (None, 2)], "s string, n int")
+    assert measured_size(df) == (2, 3 + 4 + 4)
+    assert checked_broadcast(df, max_bytes=5) is df
+    assert checked_broadcast(df, max_rows=1) is df
+    assert checked_broadcast(df) is not df
