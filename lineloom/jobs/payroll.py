@@ -50,13 +50,17 @@ def relation_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
     emp = read_table(spark, tables_dir, "employees")
     staff = emp.select("emp_id", "name", "manager_id")
     boss = emp.select("emp_id", "name").distinct()
-    joined = rel.lookup_join(staff, boss, "manager_id", "emp_id")
-    return joined.select(
+    # Rows without a manager id match nothing; they skip the join instead of all meeting in
+    # the one partition that NULL keys hash to.
+    joined = rel.lookup_join(staff.where(F.col("manager_id").isNotNull()), boss, "manager_id", "emp_id")
+    matched = joined.select(
         F.col("l.emp_id").alias("emp_id"),
         F.col("l.name").alias("name"),
         F.col("l.manager_id").alias("manager_id"),
         F.col("r.name").alias("manager_name"),
     )
+    unmanaged = staff.where(F.col("manager_id").isNull()).withColumn("manager_name", F.lit(None).cast("string"))
+    return matched.unionByName(unmanaged)
 
 
 def unmatched_department_employees(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from lineloom.functions.paths import archive_file_path, object_store_key, object
 from lineloom.functions.text import run_date_text, run_timestamp_text
 from lineloom.operators.pairing import pair_events
 from lineloom.operators.relational import checked_broadcast
+from lineloom.session import materialize
 from lineloom.sources.messages import dedup_messages, plan_messages
 from lineloom.sources.plan_documents import archive_elements, parse_documents, quarantine_parsed
 
@@ -211,7 +212,8 @@ def sidecar_writes(messages: DataFrame, app_runs: DataFrame, dispatcher: str | N
         "sidecar_file",
         F.expr("try_variant_get(plan, '$.operations.write.outputSource', 'string')").alias("output_source"),
     )
-    pairs = pair_events(msgs)
+    # Both the writes and the rejected events come from one pairing.
+    pairs = materialize(pair_events(msgs))
     events = msgs.where(F.col("kind") == "event").select("application_id", "seq", "received_at", "body")
     paired = (
         pairs.where(F.col("status") == "paired")
