@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from urllib.parse import urlparse
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -264,6 +265,19 @@ def local_target(root: str, uri: str) -> str | None:
     return os.path.join(root, *parts)
 
 
+def mounted_folder(root: str) -> str:
+    """Local folder of ``root``, a plain path or a ``file:`` URI.
+
+    Other schemes cannot be written with file I/O; mount the store and pass its folder.
+    """
+    if root.startswith("file:"):
+        path = urlparse(root).path
+        return path if path.startswith("/") else "/" + path
+    if "://" in root:
+        raise ValueError(f"sidecar files need a mounted folder, not {root}")
+    return os.path.abspath(root)
+
+
 def store_files(files: DataFrame, root: str) -> DataFrame:
     """Write each row's ``content`` to the file standing for its ``path`` under ``root``.
 
@@ -271,6 +285,7 @@ def store_files(files: DataFrame, root: str) -> DataFrame:
     retried task is harmless. ``root`` must be a folder every executor mounts. Returns
     ``path, written`` (false when the path cannot be placed under the root).
     """
+    root = mounted_folder(root)
 
     def write_batch(batches):
         for pdf in batches:

@@ -105,3 +105,10 @@ def test_quarantine_reasons(spark):
 
     got = {r.path: r.reason for r in quarantine(docs).collect()}
     assert got == {"a": "missing", "b": "missing", "c": "not_json", "d": "not_json", "e": "no_plan", "f": "no_plan"}
+
+
+def test_store_root_may_be_a_file_uri(spark, scratch):
+    root = "file:" + os.path.join(scratch, "store")
+    files = spark.createDataFrame([("s3://bucket/a/b.json", "{}")], "path string, content string")
+    assert [r.written for r in arc.store_files(files, root).collect()] == [True]
+    assert os.path.exists(os.path.join(scratch, "store", "s3", "bucket", "a", "b.json"))
