@@ -46,3 +46,39 @@ def test_rollup_counts_late_rows_once(spark, scratch):
         s_views.start_hourly_rollup(stream, table, chk).awaitTermination()
     got = {(r.domain_code, r.view_hour, r.views, r.row_count) for r in s_views.read_hourly_rollup(spark, table).collect()}
     assert got == {("en", h, 4, 3), (None, h, 1, 1), ("en", h - dt.timedelta(days=3), 3, 1)}
+
+
+def test_archive_and_lineage_streams_resume(spark, scratch):
+    import json
+
+    from lineloom.operators.archive import run_envelopes
+    from lineloom.streaming.archive import read_dispatch_index, start_archive_dispatch
+    from lineloom.streaming.lineage import lineage_of_messages, read_lineage_table, start_lineage_table
+
+    here = os.path.dirname(__file__)
+    with open(os.path.join(here, "data", "sample_plans.jsonl"), encoding="utf-8") as fh:
+        bodies = fh.read().splitlines()
+    t = dt.datetime(2026, 1, 1)
+    rows = [("a", i + 1, "plan", json.loads(b)["id"], b, t + dt.timedelta(minutes=i)) for i, b in enumerate(bodies)]
+    rows.append(("a", 9, "plan", "bad", "{cut", t))  # a made-up damaged body
+    first, second = rows[:3], rows[3:] + rows[:1]  # the second landing redelivers a message
+    apps_schema = (
+        "application_id string, app_name string, program_name string, started_at timestamp_ntz, "
+        "ended_at timestamp_ntz, archive_folder string, sidecar_file string, dispatcher string"
+    )
+    apps = spark.createDataFrame([("a", "Job", None, t, None, "/archive", "x.json", "aws")], apps_schema)
+    landing = os.path.join(scratch, "landing")
+    schema = spark.createDataFrame(rows, MSG_SCHEMA).schema
+    for batch in (first, second):
+        land(spark, batch, MSG_SCHEMA, landing)
+        stream = spark.readStream.schema(schema).parquet(landing)
+        start_archive_dispatch(stream, apps, os.path.join(scratch, "out"), os.path.join(scratch, "chk1")).awaitTermination()
+        stream = spark.readStream.schema(schema).parquet(landing)
+        start_lineage_table(stream, os.path.join(scratch, "lineage"), os.path.join(scratch, "chk2")).awaitTermination()
+    whole = spark.createDataFrame(rows, MSG_SCHEMA)
+    want = {(r.application_id, r.seq, r.path) for r in run_envelopes(whole, apps, dispatcher="aws").collect()}
+    got = [(r.application_id, r.seq, r.path) for r in read_dispatch_index(spark, os.path.join(scratch, "out")).collect()]
+    assert sorted(got) == sorted(want) and len(got) == len(bodies)
+    assert spark.read.parquet(os.path.join(scratch, "out", "rejected")).count() == 1
+    got_lineage = {tuple(r) for r in read_lineage_table(spark, os.path.join(scratch, "lineage")).collect()}
+    assert got_lineage == {tuple(r) for r in lineage_of_messages(whole).collect()}
