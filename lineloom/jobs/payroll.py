@@ -52,12 +52,14 @@ def relation_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
     boss = emp.select("emp_id", "name").distinct()
     # Rows without a manager id match nothing; they skip the join instead of all meeting in
     # the one partition that NULL keys hash to.
-    joined = rel.lookup_join(staff.where(F.col("manager_id").isNotNull()), boss, "manager_id", "emp_id")
+    joined = rel.lookup_join(
+        staff.where(F.col("manager_id").isNotNull()), boss, "manager_id", "emp_id", names=("staff", "boss")
+    )
     matched = joined.select(
-        F.col("l.emp_id").alias("emp_id"),
-        F.col("l.name").alias("name"),
-        F.col("l.manager_id").alias("manager_id"),
-        F.col("r.name").alias("manager_name"),
+        F.col("staff.emp_id").alias("emp_id"),
+        F.col("staff.name").alias("name"),
+        F.col("staff.manager_id").alias("manager_id"),
+        F.col("boss.name").alias("manager_name"),
     )
     unmanaged = staff.where(F.col("manager_id").isNull()).withColumn("manager_name", F.lit(None).cast("string"))
     return matched.unionByName(unmanaged)

@@ -77,13 +77,17 @@ def lookup_join(
     right_key: str,
     how: str = "left",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    names: tuple[str, str] = ("l", "r"),
 ) -> DataFrame:
     """Equi-join on one key, named alike or differently on each side.
 
-    Unmatched left rows get NULLs, including the right-hand key. NULL keys match nothing.
+    The sides are aliased ``names`` (``l`` and ``r`` unless given), so columns present on
+    both are picked by side, e.g. ``F.col("r.dept_id")``. Unmatched left rows get NULLs,
+    including the right-hand key. NULL keys match nothing.
     """
-    l, r = left.alias("l"), checked_broadcast(right, max_broadcast_rows).alias("r")
-    return l.join(r, F.col(f"l.{left_key}") == F.col(f"r.{right_key}"), how)
+    ln, rn = names
+    l, r = left.alias(ln), checked_broadcast(right, max_broadcast_rows).alias(rn)
+    return l.join(r, F.col(f"{ln}.{left_key}") == F.col(f"{rn}.{right_key}"), how)
 
 
 def group_sum(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:

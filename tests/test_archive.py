@@ -112,3 +112,22 @@ def test_store_root_may_be_a_file_uri(spark, scratch):
     files = spark.createDataFrame([("s3://bucket/a/b.json", "{}")], "path string, content string")
     assert [r.written for r in arc.store_files(files, root).collect()] == [True]
     assert os.path.exists(os.path.join(scratch, "store", "s3", "bucket", "a", "b.json"))
+
+
+def test_paths_without_trailing_slash_and_object_store_schemes(spark):
+    at = dt.datetime(2024, 1, 2, 3, 4, 5, 7000)
+    plan = sample_bodies()["P2"]
+    apps = spark.createDataFrame(
+        [
+            ("x", "A B", "p", at, None, "s3a://bucket/runs", "f", "aws"),
+            ("y", "C", "p", at, None, "s3n://other", "f", "aws"),
+            ("z", "D", "p", at, None, "hdfs:///lineage", "f", "aws"),
+        ],
+        APP_SCHEMA,
+    )
+    msgs = spark.createDataFrame([(a, 1, "plan", "P2", plan, at) for a in ("x", "y", "z", "w")], MSG_SCHEMA)
+    got = {r.application_id: (r.path, r.fs_uri, r.fs_path) for r in arc.run_envelopes(msgs, apps).collect()}
+    assert got["x"] == ("s3a://bucket/runs/AB_x_2024_01_02_03_04_05_007.json", "s3a://bucket", "/runs/AB_x_2024_01_02_03_04_05_007.json")
+    assert got["y"] == ("s3n://other/C_y_2024_01_02_03_04_05_007.json", "s3n://other", "/C_y_2024_01_02_03_04_05_007.json")
+    assert got["z"] == ("hdfs:///lineage/D_z_2024_01_02_03_04_05_007.json", None, "hdfs:///lineage/D_z_2024_01_02_03_04_05_007.json")
+    assert got["w"] == (None, None, None)

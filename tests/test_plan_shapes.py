@@ -5,7 +5,9 @@ import contextlib
 import io
 import os
 
-from lineloom.jobs import lineage, page_views
+import pytest
+
+from lineloom.jobs import archive, lineage, messages, page_views, payroll
 from tests.conftest import data_root
 
 
@@ -23,8 +25,13 @@ def test_filter_and_projection_reach_the_scan(spark):
     assert "ReadSchema: struct<domain_code:string,count_views:int,total_response_size:int>" in text
 
 
-def test_lineage_has_no_cartesian_product_or_python(spark):
-    df = lineage.column_lineage(spark, os.path.join(data_root(), "sf0.001"))
-    text = plan_text(df)
+@pytest.mark.parametrize(
+    "job",
+    [lineage.column_lineage, lineage.transitive_table_lineage, lineage.cyclic_plans, messages.pair_events,
+     messages.run_outcomes, archive.run_envelope, archive.archive_paths, payroll.relation_alias,
+     payroll.reporting_chain_depth, page_views.top_domains_by_views],
+)
+def test_no_cartesian_product_or_python(spark, job):
+    text = plan_text(job(spark, os.path.join(data_root(), "sf0.001")))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
