@@ -18,6 +18,11 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Checkpoint files of intermediate tables are removed once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stream state (dedup keys, per-application pairing state, hourly totals) lives in
+    # RocksDB on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 OUTPUT_DIR_KEY = "spark.lineloom.outputDir"
