@@ -88,3 +88,9 @@ def test_broadcast_only_within_measured_size(spark):
     assert checked_broadcast(df, max_bytes=5) is df
     assert checked_broadcast(df, max_rows=1) is df
     assert checked_broadcast(df) is not df
+
+
+def test_declared_schema_matches_headers_by_name(spark, scratch):
+    folder = write(os.path.join(scratch, "mixed"), "x.csv", "SALARY,Emp_Id,name\r\n10,1, Ann \r\n,2,\r\n")
+    got = csv_scan(spark, folder, "emp_id BIGINT, name STRING, salary INT").collect()
+    assert [tuple(r) for r in got] == [(1, " Ann ", 10), (2, None, None)]
