@@ -23,11 +23,11 @@ OPS_SQL = (
 WRITE_CHILDREN_SQL = "coalesce(write_children, cast(array() AS array<string>))"
 
 
-def bfs_sql(start: str, ops: str = OPS_SQL, links: str = "coalesce(other, array())", tag: str = "") -> str:
+def bfs_sql(start: str, ops: str = "op_ids", links: str = "coalesce(other, array())", tag: str = "") -> str:
     """SQL for a breadth-first search from ``start`` (an array of operation ids).
 
-    Links run from each entry of ``links`` to its ``childIds``; ids that name no operation are
-    dropped. Returns ``array<struct<op_id, depth>>`` with the smallest depth of every
+    Links run from each entry of ``links`` to its ``childIds``; ids that name no operation
+    (not in the ``ops`` column, by default ``op_ids`` from :func:`with_op_ids`) are dropped. Returns ``array<struct<op_id, depth>>`` with the smallest depth of every
     reached operation, ``start`` being depth 1. Cycles end because reached ids are skipped.
     ``tag`` keeps lambda variables apart when searches are nested.
     """
@@ -52,13 +52,19 @@ def bfs_sql(start: str, ops: str = OPS_SQL, links: str = "coalesce(other, array(
 _NAME_OF = "get(filter(coalesce(other, array()), o -> o.id = s.op_id), 0).name"
 
 
+def with_op_ids(plans: DataFrame) -> DataFrame:
+    """Add ``op_ids``, the plan's operation ids, once per row, for lookups inside lambdas."""
+    return plans if "op_ids" in plans.columns else plans.withColumn("op_ids", F.expr(OPS_SQL))
+
+
 def with_reachable(plans: DataFrame) -> DataFrame:
     """Add ``reachable``: ``array<struct<op_id, depth, name>>`` of operations the write
     depends on, each with its smallest distance (the write's children are depth 1) and its
-    name (NULL for reads)."""
+    name (NULL for reads); also ``reach_ids``, the reachable ids alone."""
     bfs = bfs_sql(WRITE_CHILDREN_SQL)
     named = f"transform({bfs}, s -> named_struct('op_id', s.op_id, 'depth', s.depth, 'name', {_NAME_OF}))"
-    return plans.withColumn("reachable", F.expr(named))
+    reach = with_op_ids(plans).withColumn("reachable", F.expr(named))
+    return reach.withColumn("reach_ids", F.expr("transform(reachable, s -> s.op_id)"))
 
 
 def upstream_operations(plans: DataFrame) -> DataFrame:
@@ -71,8 +77,7 @@ def upstream_operations(plans: DataFrame) -> DataFrame:
 def orphan_operations(plans: DataFrame) -> DataFrame:
     """Entries of ``other`` that the write does not reach: ``plan_id, op_id, name``."""
     orphans = F.expr(
-        "filter(coalesce(other, array()), o -> o.id IS NOT NULL AND "
-        "NOT array_contains(transform(reachable, s -> s.op_id), o.id))"
+        "filter(coalesce(other, array()), o -> o.id IS NOT NULL AND NOT array_contains(reach_ids, o.id))"
     )
     rows = with_reachable(plans).select("plan_id", F.posexplode(orphans).alias("pos", "o"))
     return rows.groupBy("plan_id", F.col("o.id").alias("op_id")).agg(
@@ -87,8 +92,8 @@ def dangling_references(plans: DataFrame) -> DataFrame:
         "transform(coalesce(other, array()), o -> named_struct('parent_id', o.id, "
         "'children', coalesce(o.childIds, cast(array() AS array<string>)))))"
     )
-    missing = F.expr(f"filter(link.children, c -> c IS NOT NULL AND NOT array_contains({OPS_SQL}, c))")
-    rows = plans.select("plan_id", "other", "reads", F.explode(links).alias("link"))
+    missing = F.expr("filter(link.children, c -> c IS NOT NULL AND NOT array_contains(op_ids, c))")
+    rows = with_op_ids(plans).select("plan_id", "op_ids", F.explode(links).alias("link"))
     return (
         rows.select("plan_id", F.col("link.parent_id").alias("parent_id"), F.explode(missing).alias("child_id"))
         .distinct()
@@ -101,11 +106,10 @@ def cyclic_plans(plans: DataFrame) -> DataFrame:
     A plan can only hold a cycle if some reachable link does not lead one level deeper, so only
     those plans search again from every reachable operation.
     """
-    depth_map = "map_from_entries(transform(reachable, s -> struct(s.op_id, s.depth)))"
     suspicious = (
-        "exists(coalesce(other, array()), l -> array_contains(transform(reachable, s -> s.op_id), l.id) "
-        f"AND exists(coalesce(l.childIds, cast(array() AS array<string>)), "
-        f"c -> try_element_at({depth_map}, c) <= try_element_at({depth_map}, l.id)))"
+        "exists(coalesce(other, array()), l -> array_contains(reach_ids, l.id) "
+        "AND exists(coalesce(l.childIds, cast(array() AS array<string>)), "
+        "c -> try_element_at(depth_map, c) <= try_element_at(depth_map, l.id)))"
     )
     children_of_u = (
         "flatten(transform(filter(coalesce(other, array()), l2 -> l2.id = u.op_id), "
@@ -115,7 +119,9 @@ def cyclic_plans(plans: DataFrame) -> DataFrame:
         f"filter(reachable, u -> array_contains(transform({bfs_sql(children_of_u, tag='_u')}, "
         "x -> x.op_id), u.op_id))"
     )
-    reach = with_reachable(plans).where(F.expr(suspicious))
+    reach = with_reachable(plans).withColumn(
+        "depth_map", F.expr("map_from_entries(transform(reachable, s -> struct(s.op_id, s.depth)))")
+    ).where(F.expr(suspicious))
     return (
         reach.select("plan_id", F.size(F.expr(on_cycle)).cast("int").alias("cycle_ops"))
         .where(F.col("cycle_ops") > 0)
