@@ -67,7 +67,10 @@ def event_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every plan run: succeeded, failed or unpaired, with the duration of its event."""
-    msgs = _messages(spark, tables_dir)
+    return _run_outcomes(_messages(spark, tables_dir))
+
+
+def _run_outcomes(msgs: DataFrame) -> DataFrame:
     plans = dedup_messages(msgs).where(F.col("kind") == "plan").select("application_id", "seq", "plan_id")
     events = event_messages(msgs).select("application_id", "seq", "event_ok", "error", "duration_ns")
     decided = _paired(msgs).join(events, ["application_id", "seq"]).select(
@@ -104,6 +107,8 @@ def _write_targets(msgs: DataFrame) -> DataFrame:
     plans = plan_messages(msgs)
     return plans.select(
         "application_id",
+        "seq",
+        "received_at",
         "body_plan_id",
         F.expr("try_variant_get(plan, '$.operations.write.outputSource', 'string')").alias("output_source"),
         F.expr("try_variant_get(plan, '$.operations.reads', 'array<struct<inputSources:array<string>>>')").alias("reads"),
@@ -127,3 +132,22 @@ def approx_distinct_sources_per_app(spark: SparkSession, tables_dir: str) -> Dat
         "application_id", F.explode(F.expr("flatten(transform(coalesce(reads, array()), r -> coalesce(r.inputSources, cast(array() AS array<string>))))")).alias("src")
     ).where(F.col("src").isNotNull())
     return srcs.groupBy("application_id").agg(F.approx_count_distinct("src", 0.01).cast("bigint").alias("sources"))
+
+
+def stale_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Output targets whose most recent run failed or never reported completion.
+
+    Runs are the plan messages whose body is a plan with a write target; the most recent per
+    target is the one received last (ties to the greater application id, then seq). A target
+    whose latest run is 'failed' or 'unpaired' may hold stale or partial data.
+    """
+    msgs = _messages(spark, tables_dir)
+    targets = _write_targets(msgs).select("application_id", "seq", "output_source", "received_at").where(
+        F.col("output_source").isNotNull()
+    )
+    runs = targets.join(_run_outcomes(msgs), ["application_id", "seq"])
+    order = F.struct("received_at", "application_id", "seq")
+    latest = runs.groupBy("output_source").agg(
+        F.max_by(F.struct("application_id", "seq", "plan_id", "outcome", "received_at"), order).alias("r")
+    )
+    return latest.select("output_source", "r.*").where(F.col("outcome").isin("failed", "unpaired"))

@@ -107,3 +107,20 @@ SELECT json_extract_string(j, '$.operations.write.outputSource') AS output_sourc
 FROM pm WHERE json_extract_string(j, '$.operations.write.outputSource') IS NOT NULL
 GROUP BY 1 HAVING COUNT(DISTINCT application_id) >= 2
 """
+
+STALE_OUTPUTS_SQL = PAIRING_CTE + """,
+outcomes AS (""" + RUN_OUTCOMES_SQL.replace(PAIRING_CTE, "") + """),
+targets AS (
+  SELECT application_id, seq, received_at, json_extract_string(j, '$.operations.write.outputSource') AS output_source
+  FROM (SELECT application_id, seq, received_at, CASE WHEN json_valid(body) THEN json(body) END AS j FROM m WHERE kind = 'plan')
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.id') = 'VARCHAR'
+),
+runs AS (
+  SELECT t.output_source, t.application_id, t.seq, o.plan_id, o.outcome, t.received_at,
+         row_number() OVER (PARTITION BY t.output_source ORDER BY t.received_at DESC, t.application_id DESC, t.seq DESC) AS k
+  FROM targets t JOIN outcomes o ON o.application_id = t.application_id AND o.seq = t.seq
+  WHERE t.output_source IS NOT NULL
+)
+SELECT output_source, application_id, seq, plan_id, outcome, received_at FROM runs
+WHERE k = 1 AND outcome IN ('failed', 'unpaired')
+"""

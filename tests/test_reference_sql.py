@@ -70,6 +70,7 @@ CASES = {
     "write_mode_conflicts": (lineage.write_mode_conflicts, L.WRITE_MODE_CONFLICTS_SQL),
     "archive_coverage": (archive.archive_coverage, A.ARCHIVE_COVERAGE_SQL),
     "lineage_by_application": (lineage.lineage_by_application, L.LINEAGE_BY_APPLICATION_SQL),
+    "stale_outputs": (messages.stale_outputs, M.STALE_OUTPUTS_SQL),
 }
 
 
