@@ -79,3 +79,25 @@ def test_pending_plan_crosses_ranges(spark, range_size):
     got = run(spark, msgs, range_size)
     assert got[("a", 12)] == ("p", 1, "paired")
     assert all(v[2] == "rejected" for k, v in got.items() if k != ("a", 12))
+
+
+def test_busy_application_is_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from lineloom.operators.pairing import ranged_messages
+
+    # Made-up messages: one application sends 2000 of 2010 messages.
+    rows = [("hot", s, "plan" if s % 5 == 1 else "event", f"p{s // 5}") for s in range(1, 2001)]
+    rows += [(f"app{i}", 1, "plan", "q") for i in range(10)]
+    ranged = ranged_messages(spark.createDataFrame(rows, SCHEMA), range_size=100)
+    # Tiny inputs are merged into one partition by adaptive execution; look at the partitioning.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        tagged = ranged.withColumn("task", F.spark_partition_id())
+        per_task = tagged.where(F.col("application_id") == "hot").groupBy("task").count().collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len(per_task) > 1 and max(r["count"] for r in per_task) < 2000
+    assert run(spark, rows, range_size=100) == brute_force(rows)
