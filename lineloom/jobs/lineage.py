@@ -134,7 +134,26 @@ def transitive_table_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transitive_column_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every upstream file column behind each written column, across jobs."""
-    resolved = lin.column_lineage(_plans(spark, tables_dir)).where(F.col("status") == "resolved")
+    return _transitive_columns(_plans(spark, tables_dir))
+
+
+def column_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impact of each input column across jobs, for checking a change before making it.
+
+    Per upstream (source, column) of the transitive column lineage: ``written_columns``, the
+    distinct written (output, column) pairs that depend on it, ``outputs``, the distinct
+    output sources among them, and ``max_hops``, the longest of their shortest chains.
+    """
+    reach = _transitive_columns(_plans(spark, tables_dir))
+    return reach.groupBy("upstream_source", "upstream_column").agg(
+        F.count(F.lit(1)).alias("written_columns"),
+        F.count_distinct("output_source").alias("outputs"),
+        F.max("hops").alias("max_hops"),
+    )
+
+
+def _transitive_columns(plans: DataFrame) -> DataFrame:
+    resolved = lin.column_lineage(plans).where(F.col("status") == "resolved")
     edges = resolved.where(
         F.col("input_source").isNotNull()
         & F.col("from_column").isNotNull()

@@ -332,3 +332,9 @@ SELECT s.application_id, COUNT(DISTINCT s.pid) AS plans,
        count_if(l.status = 'unresolved') AS unresolved
 FROM senders s LEFT JOIN lineage l ON l.plan_id = s.pid GROUP BY s.application_id
 """
+
+COLUMN_IMPACT_SQL = f"""
+SELECT upstream_source, upstream_column, COUNT(*) AS written_columns, COUNT(DISTINCT output_source) AS outputs,
+       max(hops) AS max_hops
+FROM ({TRANSITIVE_COLUMN_LINEAGE_SQL}) GROUP BY 1, 2
+"""

@@ -71,6 +71,7 @@ CASES = {
     "archive_coverage": (archive.archive_coverage, A.ARCHIVE_COVERAGE_SQL),
     "lineage_by_application": (lineage.lineage_by_application, L.LINEAGE_BY_APPLICATION_SQL),
     "stale_outputs": (messages.stale_outputs, M.STALE_OUTPUTS_SQL),
+    "column_impact": (lineage.column_impact, L.COLUMN_IMPACT_SQL),
 }
 
 
