@@ -17,17 +17,27 @@ from lineloom.sources.messages import plan_messages
 from lineloom.sources.plan_documents import distinct_plans, typed_plans
 
 
+def batch_plans(messages: DataFrame) -> DataFrame:
+    """Typed plans (one per plan id) of the plan messages in a static batch of messages."""
+    return distinct_plans(typed_plans(plan_messages(messages, deduplicate=False)).drop("plan_json"))
+
+
 def lineage_of_messages(messages: DataFrame) -> DataFrame:
     """Column lineage of the plan messages in a (static) batch of messages."""
-    plans = typed_plans(plan_messages(messages, deduplicate=False)).drop("plan_json")
-    return column_lineage(materialize(distinct_plans(plans)))
+    return column_lineage(materialize(batch_plans(messages)))
 
 
 def start_lineage_table(messages: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Keep ``table`` current from the message stream."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lineage_of_messages(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        # The batch's plans are read by several branches of the lineage; they are kept for
+        # the length of this write only.
+        plans = batch_plans(batch).persist()
+        try:
+            column_lineage(plans).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        finally:
+            plans.unpersist()
 
     return (
         messages.where(F.col("kind") == "plan")
