@@ -84,12 +84,17 @@ def column_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _lineage_outputs(spark: SparkSession, tables_dir: str, job: str, with_quarantine: bool) -> DataFrame:
     root = output_dir(spark, job)
     docs = read_table(spark, tables_dir, "plan_files")
-    lines = lin.report_lines(lin.column_lineage(materialize(plans_from_documents(docs, with_json=False))))
-    lines.write.mode("overwrite").parquet(f"{root}/lineage")
+    # Parsed once for the plans and the quarantine, kept until both are written.
+    parsed = parse_documents(docs).persist()
+    try:
+        plans = materialize(plans_from_documents(docs, with_json=False, parsed=parsed))
+        lin.report_lines(lin.column_lineage(plans)).write.mode("overwrite").parquet(f"{root}/lineage")
+        if with_quarantine:
+            quarantine_parsed(parsed).write.mode("overwrite").parquet(f"{root}/quarantine")
+    finally:
+        parsed.unpersist()
     stored = spark.read.parquet(f"{root}/lineage")
     stored.select("line").write.mode("overwrite").text(f"{root}/report")
-    if with_quarantine:
-        quarantine_parsed(parse_documents(docs)).write.mode("overwrite").parquet(f"{root}/quarantine")
     return stored
 
 

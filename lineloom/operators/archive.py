@@ -154,9 +154,10 @@ def compact_archive(spark: SparkSession, documents: DataFrame, root: str) -> tup
     written as a new version and replaces the previous one only once complete. Documents that
     do not parse go to ``root/quarantine/<version>``. Returns ``(version, quarantined)``.
     """
-    parsed = parse_documents(documents)
+    # Parsed once for both the merge and the quarantine, kept until both are written.
+    parsed = parse_documents(documents).persist()
     bad = quarantine_parsed(parsed).where(F.col("reason") != "no_plan")
-    runs = archive_elements(documents).dropDuplicates(["plan_id", "application_id", "timestamp"])
+    runs = archive_elements(documents, parsed).dropDuplicates(["plan_id", "application_id", "timestamp"])
     merged = runs.select(
         "lineage",
         "application",
@@ -170,9 +171,12 @@ def compact_archive(spark: SparkSession, documents: DataFrame, root: str) -> tup
     def write(folder: str) -> None:
         merged.write.mode("overwrite").partitionBy("run_date_dir").json(folder)
 
-    version = commit_versioned(spark, root, write)
-    bad.write.mode("overwrite").parquet(f"{root.rstrip('/')}/quarantine/{version}")
-    return version, bad
+    try:
+        version = commit_versioned(spark, root, write)
+        bad.write.mode("overwrite").parquet(f"{root.rstrip('/')}/quarantine/{version}")
+    finally:
+        parsed.unpersist()
+    return version, spark.read.parquet(f"{root.rstrip('/')}/quarantine/{version}")
 
 
 def read_compacted(spark: SparkSession, root: str) -> DataFrame:

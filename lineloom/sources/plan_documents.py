@@ -120,12 +120,13 @@ def read_plans(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return plans, quarantine_parsed(parsed)
 
 
-def plans_from_documents(documents: DataFrame, with_json: bool = True) -> DataFrame:
+def plans_from_documents(documents: DataFrame, with_json: bool = True, parsed: DataFrame | None = None) -> DataFrame:
     """Typed plans of a document table, one per plan id (without file counts).
 
-    ``with_json=False`` leaves out ``plan_json`` for jobs that only walk the plan.
+    ``with_json=False`` leaves out ``plan_json`` for jobs that only walk the plan; ``parsed``
+    reuses documents already run through :func:`parse_documents`.
     """
-    plans = typed_plans(document_plans(parse_documents(documents)))
+    plans = typed_plans(document_plans(parsed if parsed is not None else parse_documents(documents)))
     return distinct_plans(plans if with_json else plans.drop("plan_json"))
 
 
@@ -146,14 +147,15 @@ def quarantine(documents: DataFrame) -> DataFrame:
     return quarantine_parsed(parse_documents(documents))
 
 
-def archive_elements(documents: DataFrame) -> DataFrame:
+def archive_elements(documents: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Run envelopes stored in archive documents, repeated rows and elements each kept.
 
     An element counts when its ``lineage`` is an object with a string id. Fields are read as
     text as stored: ``plan_id, application_id, application, timestamp, run_date``, plus the
-    ``lineage`` VARIANT and the document's ``path``.
+    ``lineage`` VARIANT and the document's ``path``. ``parsed`` reuses documents already run
+    through :func:`parse_documents`.
     """
-    parsed = parse_documents(documents)
+    parsed = parsed if parsed is not None else parse_documents(documents)
     elements = parsed.select(
         "doc_id", "path", "modified_at", F.explode(F.expr(_ELEMENTS)).alias("e")
     ).where(F.expr(is_string("try_variant_get(e, '$.lineage.id')")))
