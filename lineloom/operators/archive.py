@@ -259,16 +259,6 @@ def last_writes(writes: DataFrame) -> DataFrame:
     return last.select("path", "w.*")
 
 
-def local_target(root: str, uri: str) -> str | None:
-    """File under ``root`` standing for storage URI ``uri`` (scheme as first folder)."""
-    scheme, sep, rest = uri.partition("://")
-    parts = [scheme] + rest.split("/") if sep else uri.split("/")
-    parts = [p for p in parts if p not in ("", ".")]
-    if not parts or ".." in parts:
-        return None
-    return os.path.join(root, *parts)
-
-
 def mounted_folder(root: str) -> str:
     """Local folder of ``root``, a plain path or a ``file:`` URI.
 
@@ -291,11 +281,22 @@ def store_files(files: DataFrame, root: str) -> DataFrame:
     """
     root = mounted_folder(root)
 
+    # Everything the tasks run is defined here, so it travels with the task and executors
+    # need no copy of this package.
+    def local_target(uri: str) -> str | None:
+        """File under ``root`` standing for storage URI ``uri`` (scheme as first folder)."""
+        scheme, sep, rest = uri.partition("://")
+        parts = [scheme] + rest.split("/") if sep else uri.split("/")
+        parts = [p for p in parts if p not in ("", ".")]
+        if not parts or ".." in parts:
+            return None
+        return os.path.join(root, *parts)
+
     def write_batch(batches):
         for pdf in batches:
             done = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                target = local_target(root, path)
+                target = local_target(path)
                 if target is None or content is None:
                     done.append(False)
                     continue
