@@ -8,13 +8,14 @@ their complete sets.
 
 Groups of copies never meet as pairs. Documents with equal sets are one class; in a band
 shared by many classes each is compared with one of them. Where that leaves a band in more
-than one component, a member outside the largest is compared with all others of the band, and
-then another. The work of a round grows with the number of documents, not of pairs.
+than one component, a few members outside the largest are compared with all others of the
+band. The work grows with the number of documents, not of pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ BITMAP_WORDS = 1 << 17
 #: Standard errors below the threshold at which a sketch rules a pair out.
 MARGIN = 6.0
 #: Members outside the largest component of a band that are compared with all its others.
-STRAY_ROUNDS = 3
+STRAYS = 3
 
 SKETCH = StructType(
     [StructField("size", LongType()), StructField("set_id", BinaryType()), StructField("registers", BinaryType())]
@@ -212,15 +213,15 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(joined.select("id", F.coalesce("whole", "component").alias("component")))
 
 
-def _strays(members: DataFrame, turn: int) -> DataFrame:
-    """For each band in several components, one member outside the largest, another each ``turn``."""
+def _strays(members: DataFrame, draw: int) -> DataFrame:
+    """For each band in several components, one member outside the largest, another each ``draw``."""
     parts = members.groupBy("band", "component").agg(
-        F.count("*").alias("n"), F.min_by(F.struct("id", "size"), F.xxhash64("id", F.lit(turn))).alias("drawn")
+        F.count("*").alias("n"), F.min_by(F.struct("id", "size"), F.xxhash64("id", F.lit(draw))).alias("drawn")
     )
     # Without its largest component, the band's smallest draw comes from one of the others.
     main = parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     others = join_on_hot_key(parts, main.where("parts > 1"), "band").where("component != main")
-    drawn = F.min_by(F.struct("drawn", "component"), F.xxhash64("drawn.id", F.lit(turn))).alias("stray")
+    drawn = F.min_by(F.struct("drawn", "component"), F.xxhash64("drawn.id", F.lit(draw))).alias("stray")
     return others.groupBy("band").agg(drawn).select(
         "band", F.col("stray.drawn.id").alias("b"), F.col("stray.drawn.size").alias("size_b"), F.col("stray.component").alias("of_b")
     )
@@ -237,14 +238,12 @@ def classes_by_similarity(classes: DataFrame, texts: DataFrame) -> DataFrame:
     components = _merged(classes.select("id", F.col("id").alias("component")), links)
 
     apart = f"component != of_b and 100 * least(size, size_b) >= {SIMILARITY} * greatest(size, size_b)"
-    for turn in range(STRAY_ROUNDS):
-        members = join_on_hot_key(shared.drop("b"), components, "id")
-        pairs = join_on_hot_key(members, _strays(members, turn), "band").where(apart)
-        pairs = pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
-        links = materialize(confirmed(promising(pairs, classes), texts))
-        if not links.isEmpty():
-            components = _merged(components, links)
-    return components
+    members = materialize(join_on_hot_key(shared.drop("b"), components, "id"))
+    strays = reduce(DataFrame.unionByName, (_strays(members, draw) for draw in range(STRAYS))).distinct()
+    pairs = join_on_hot_key(members, strays, "band").where(apart)
+    pairs = pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
+    links = materialize(confirmed(promising(pairs, classes), texts))
+    return components if links.isEmpty() else _merged(components, links)
 
 
 def link_near_duplicates(docs: DataFrame) -> DataFrame:
