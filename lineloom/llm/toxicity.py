@@ -29,7 +29,7 @@ SAMPLE_TEXT_BYTES = 16 << 10
 #: A chain ends with its sentence, or after this many words.
 CHAIN_WORDS = 64
 #: Lengths of the word beginnings used as features; inflected forms share them.
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7, 8)
 #: A feature marks a word as toxic if this share of toxic documents has it, and at least so
 #: many times the share of clean ones. By chance, so many toxic documents and no clean one
 #: would have it with at most the given probability.
