@@ -1,6 +1,6 @@
 """Tests and extractions on JSON held in Spark's VARIANT type, as SQL expression text.
 
-Bodies are parsed once with ``try_parse_json`` (NULL when the text is not JSON); these
+Bodies are parsed once (NULL when the text is not one whole JSON document); these
 helpers then read fields from the binary variant on the executors without re-parsing text.
 Each takes the SQL text of a variant expression and returns SQL text, so they compose
 inside higher-order functions as well as in ``F.expr``.
@@ -8,6 +8,19 @@ inside higher-order functions as well as in ``F.expr``.
 
 from __future__ import annotations
 
+def whole_document(text_sql: str) -> str:
+    """SQL text for the variant of a text that is one JSON document and nothing else, else NULL.
+
+    The parser ignores what follows the first value. Inside a list that ends in a marker,
+    such a rest breaks the list or takes the marker's place.
+    """
+    listed = f"try_parse_json(concat('[', {text_sql}, ',\"end\"]'))"
+    return (
+        f"CASE WHEN size({as_array(listed)}) = 2 AND try_variant_get({listed}, '$[1]', 'string') = 'end' "
+        f"THEN try_variant_get({listed}, '$[0]', 'variant') END"
+    )
+
+
 # Variant type names that hold whole numbers. parse_json stores 3.0 as DECIMAL(1,0), so a
 # decimal of scale 0 is whole as well.
 _INTEGRAL_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"

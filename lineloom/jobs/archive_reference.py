@@ -80,7 +80,7 @@ envelopes AS (
 
 PLAN_FILE_QUARANTINE_SQL = "WITH " + DOCUMENTS_CTE + """
 SELECT d.path, d.modified_at,
-       CASE WHEN d.body IS NULL OR trim(d.body) = '' THEN 'missing'
+       CASE WHEN d.body IS NULL OR d.body = '' THEN 'missing'
             WHEN d.j IS NULL THEN 'not_json' ELSE 'no_plan' END AS reason
 FROM docs d WHERE NOT EXISTS (SELECT 1 FROM found f WHERE f.doc_id = d.doc_id)
 """

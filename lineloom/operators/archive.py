@@ -90,7 +90,7 @@ def envelope_lines(envelopes: DataFrame) -> DataFrame:
 
 def write_archive(envelopes: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Store envelopes as UTF-8 JSON Lines under ``folder/run_date=<yyyyMMdd>/``."""
-    envelope_lines(envelopes).write.mode(mode).partitionBy("run_date").option("encoding", "UTF-8").json(folder)
+    envelope_lines(envelopes).hint("rebalance", "run_date").write.mode(mode).partitionBy("run_date").option("encoding", "UTF-8").json(folder)
 
 
 def append_archive(envelopes: DataFrame, folder: str) -> None:
@@ -169,7 +169,7 @@ def compact_archive(spark: SparkSession, documents: DataFrame, root: str) -> tup
     )
 
     def write(folder: str) -> None:
-        merged.write.mode("overwrite").partitionBy("run_date_dir").json(folder)
+        merged.hint("rebalance", "run_date_dir").write.mode("overwrite").partitionBy("run_date_dir").json(folder)
 
     try:
         version = commit_versioned(spark, root, write)

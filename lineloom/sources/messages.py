@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.functions.json import is_string, whole_number
+from lineloom.functions.json import is_string, whole_document, whole_number
 
 KEY = ["application_id", "seq"]
 
@@ -31,7 +31,7 @@ def plan_messages(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """
     msgs = dedup_messages(messages) if deduplicate else messages
     parsed = msgs.where(F.col("kind") == "plan").withColumn(
-        "plan", F.try_parse_json("body")
+        "plan", F.expr(whole_document("body"))
     )
     return parsed.where(F.expr(is_string("try_variant_get(plan, '$.id')"))).withColumn(
         "body_plan_id", F.expr("try_variant_get(plan, '$.id', 'string')")
@@ -45,7 +45,7 @@ def event_messages(messages: DataFrame) -> DataFrame:
     is a string; ``duration_ns`` and ``event_ms`` are whole numbers or NULL.
     """
     events = dedup_messages(messages).where(F.col("kind") == "event").withColumn(
-        "ev", F.try_parse_json("body")
+        "ev", F.expr(whole_document("body"))
     )
     err = "try_variant_get(ev, '$.error')"
     return events.select(

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.functions.json import as_array, is_object, is_string
+from lineloom.functions.json import as_array, is_object, is_string, whole_document
 from lineloom.sources.tables import spread
 
 # Declared types of the plan fields the lineage jobs read.
@@ -50,7 +50,7 @@ PLANS_SQL = f"""CASE WHEN {_ELEMENTS} IS NOT NULL
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add ``doc_id`` (row identity, repeats kept apart) and ``doc`` (the parsed body)."""
     ided = documents.select(F.monotonically_increasing_id().alias("doc_id"), "path", "modified_at", "body")
-    return spread(ided).withColumn("doc", F.try_parse_json("body"))
+    return spread(ided).withColumn("doc", F.expr(whole_document("body")))
 
 
 def document_plans(parsed: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def quarantine_parsed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.size(F.expr(PLANS_SQL)) == 0).select(
         "path",
         "modified_at",
-        F.when(F.col("body").isNull() | (F.trim("body") == ""), F.lit("missing"))
+        F.when(F.col("body").isNull() | (F.col("body") == ""), F.lit("missing"))
         .when(F.col("doc").isNull(), F.lit("not_json"))
         .otherwise(F.lit("no_plan"))
         .alias("reason"),

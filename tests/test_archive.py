@@ -95,16 +95,17 @@ def test_sidecars_last_write_wins(spark, scratch):
 
 
 def test_quarantine_reasons(spark):
-    # Made-up damaged documents: NULL, blank, cut short, an HTML error page, JSON without a plan.
+    # Made-up damaged documents: NULL, blank, cut short, an HTML error page, JSON without a plan,
+    # and plans followed by other text.
     docs = spark.createDataFrame(
         [("a", None), ("b", "  "), ("c", '{"id": "x",'), ("d", "<html>error</html>"), ("e", "[]"), ("f", '{"id": 5}'),
-         ("g", '{"executionPlan": {"id": "s"}}')],
+         ("g", '{"executionPlan": {"id": "s"}}'), ("h", '{"id": "x"} rest'), ("i", '{"id": "x"}{"id": "y"}'), ("j", ""), ("k", '{"id": "x"}]')],
         "path string, body string",
     ).withColumn("modified_at", F.lit(None).cast("timestamp_ntz"))
     from lineloom.sources.plan_documents import quarantine
 
     got = {r.path: r.reason for r in quarantine(docs).collect()}
-    assert got == {"a": "missing", "b": "missing", "c": "not_json", "d": "not_json", "e": "no_plan", "f": "no_plan"}
+    assert got == {"a": "missing", "j": "missing", "e": "no_plan", "f": "no_plan"} | dict.fromkeys("bcdhik", "not_json")
 
 
 def test_store_root_may_be_a_file_uri(spark, scratch):
