@@ -8,14 +8,14 @@ their complete sets.
 
 Groups of copies never meet as pairs. Documents with equal sets are one class; in a band
 shared by many classes each is compared with one of them. Where that leaves a band in more
-than one component, a few members outside the largest are compared with all others of the
-band. The work grows with the number of documents, not of pairs.
+than one component, its members meet in blocks of bounded size: all sketches of a block are
+compared in place, and each member passes on only its most similar partners in other
+components. The work grows with the number of documents, not of pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +43,11 @@ BANDS = (1, 2, 3, 4, 6, 8, 11, 16, 23, 32)
 BITMAP_WORDS = 1 << 17
 #: Standard errors below the threshold at which a sketch rules a pair out.
 MARGIN = 6.0
-#: Members outside the largest component of a band that are compared with all its others.
-STRAYS = 3
+#: Members of a band whose sketches are all compared with each other. A larger band is dealt
+#: into blocks of this size, anew for each band, so similar documents meet in one of theirs.
+BLOCK_MEMBERS = 256
+#: Partners in other components that a member passes on from each block, the most similar first.
+PARTNERS = 4
 
 SKETCH = StructType(
     [StructField("size", LongType()), StructField("set_id", BinaryType()), StructField("registers", BinaryType())]
@@ -148,8 +151,14 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
     return np.maximum(equal - chance, 0) / np.maximum(used, 1), used
 
 
+def possible(similarity: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Whether sets of this estimated similarity can be linked."""
+    least = SIMILARITY / 100
+    return similarity >= least - MARGIN * np.sqrt(least * (1 - least) / np.maximum(used, 1))
+
+
 def promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` that their sketches don't rule out, with the similarity these suggest."""
+    """Pairs ``a, b`` that their sketches don't rule out."""
     columns = [F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("registers").alias("registers_a")]
     pairs = join_on_hot_key(pairs, classes.select(*columns), "a")
     pairs = join_on_hot_key(pairs, classes.select("size", "registers", F.col("id").alias("b")), "b")
@@ -158,13 +167,10 @@ def promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
         for batch in batches:
             get = lambda name: batch.column(name).to_numpy()
             rows = (_register_rows(batch.column(name)) for name in ("registers_a", "registers"))
-            similarity, used = estimated_similarity(*rows, get("size_a"), get("size"))
-            least = SIMILARITY / 100
-            possible = similarity >= least - MARGIN * np.sqrt(least * (1 - least) / np.maximum(used, 1))
-            kept = batch.select(["a", "b"]).append_column("similarity", pa.array(similarity))
-            yield kept.filter(pa.array(possible))
+            kept = possible(*estimated_similarity(*rows, get("size_a"), get("size")))
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
 
-    return pairs.mapInArrow(run, "a long, b long, similarity double")
+    return pairs.mapInArrow(run, "a long, b long")
 
 
 def only_needed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -213,18 +219,57 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(joined.select("id", F.coalesce("whole", "component").alias("component")))
 
 
-def _strays(members: DataFrame, draw: int) -> DataFrame:
-    """For each band in several components, one member outside the largest, another each ``draw``."""
-    parts = members.groupBy("band", "component").agg(
-        F.count("*").alias("n"), F.min_by(F.struct("id", "size"), F.xxhash64("id", F.lit(draw))).alias("drawn")
-    )
-    # Without its largest component, the band's smallest draw comes from one of the others.
-    main = parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    others = join_on_hot_key(parts, main.where("parts > 1"), "band").where("component != main")
-    drawn = F.min_by(F.struct("drawn", "component"), F.xxhash64("drawn.id", F.lit(draw))).alias("stray")
-    return others.groupBy("band").agg(drawn).select(
-        "band", F.col("stray.drawn.id").alias("b"), F.col("stray.drawn.size").alias("size_b"), F.col("stray.component").alias("of_b")
-    )
+def _partners(rows: pa.Table) -> pa.RecordBatch:
+    """Pairs ``a, b`` of the most similar members of different components in each block."""
+    band, block, ids, sizes, components = (rows.column(c).to_numpy() for c in ("band", "block", "id", "size", "component"))
+    values = _register_rows(rows.column("registers"))
+    new = np.flatnonzero((band[1:] != band[:-1]) | (block[1:] != block[:-1])) + 1
+    # Number of rows from each row to the end of its block.
+    left = np.repeat([*new, len(ids)], np.diff([0, *new, len(ids)])) - np.arange(len(ids))
+    found = []
+    for step in range(1, int(left.max())):
+        a = np.flatnonzero(left > step)
+        b = a + step
+        close = 100 * np.minimum(sizes[a], sizes[b]) >= SIMILARITY * np.maximum(sizes[a], sizes[b])
+        apart = close & (components[a] != components[b])
+        a, b = a[apart], b[apart]
+        similarity, used = estimated_similarity(values[a], values[b], sizes[a], sizes[b])
+        kept = possible(similarity, used)
+        found.append((a[kept], b[kept], similarity[kept]))
+    a, b, similarity = (np.concatenate(column) for column in zip(*found)) if found else np.zeros((3, 0), dtype=np.int64)
+    # Each pair counts for both of its members.
+    member, pair = np.concatenate([a, b]), np.tile(np.arange(len(a)), 2)
+    order = np.lexsort([-similarity[pair], member])
+    member, pair = member[order], pair[order]
+    rank = np.arange(len(member)) - np.searchsorted(member, member)
+    pair = np.unique(pair[rank < PARTNERS])
+    a, b = ids[a[pair]], ids[b[pair]]
+    return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
+
+
+def partners_in_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` that may link the components that share a band."""
+    counts = members.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    members = join_on_hot_key(members, counts.where("low < high").select("band", "n"), "band")
+    block = F.pmod(F.xxhash64("id", "band"), F.ceil(F.col("n") / BLOCK_MEMBERS)).alias("block")
+    members = join_on_hot_key(members.select("band", block, "id", "size", "component"), classes.select("id", "registers"), "id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if waiting is None else [*waiting.to_batches(), batch])
+            # The last block may go on in the next batch.
+            band, block = rows.column("band").to_numpy(), rows.column("block").to_numpy()
+            complete = np.flatnonzero((band != band[-1]) | (block != block[-1]))
+            end = int(complete[-1]) + 1 if len(complete) else 0
+            if end:
+                yield _partners(rows.slice(0, end))
+            waiting = rows.slice(end)
+        if waiting is not None:
+            yield _partners(waiting)
+
+    dealt = members.repartition("band", "block").sortWithinPartitions("band", "block")
+    return dealt.mapInArrow(run, "a long, b long").distinct()
 
 
 def classes_by_similarity(classes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -237,12 +282,8 @@ def classes_by_similarity(classes: DataFrame, texts: DataFrame) -> DataFrame:
     links = confirmed(promising(pairs, classes), texts)
     components = _merged(classes.select("id", F.col("id").alias("component")), links)
 
-    apart = f"component != of_b and 100 * least(size, size_b) >= {SIMILARITY} * greatest(size, size_b)"
     members = materialize(join_on_hot_key(shared.drop("b"), components, "id"))
-    strays = reduce(DataFrame.unionByName, (_strays(members, draw) for draw in range(STRAYS))).distinct()
-    pairs = join_on_hot_key(members, strays, "band").where(apart)
-    pairs = pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
-    links = materialize(confirmed(promising(pairs, classes), texts))
+    links = materialize(confirmed(partners_in_blocks(members, classes), texts))
     return components if links.isEmpty() else _merged(components, links)
 
 
