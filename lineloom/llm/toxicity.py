@@ -11,7 +11,7 @@ taken as the toxic words of the labelled documents, and the field is trained on
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -50,9 +50,9 @@ RESULT = StructType(
 )
 
 
-def word_features(words: Words, values: np.ndarray) -> np.ndarray:
-    """Hashes of each word's features, one row per feature."""
-    out = [words.hashes]
+def word_features(words: Words, values: np.ndarray) -> Iterator[np.ndarray]:
+    """Hashes of each word's features, one array per feature."""
+    yield words.hashes
     start, begun = words.starts, np.zeros(len(words), dtype=np.uint64)
     for k in range(max(BEGINNINGS)):
         at = start + k
@@ -60,8 +60,7 @@ def word_features(words: Words, values: np.ndarray) -> np.ndarray:
         byte = words.data[np.where(inside, at, start)]
         begun = np.where(inside, begun * np.uint64(0x100000001B3) + values[byte], begun)
         if k + 1 in BEGINNINGS:
-            out.append(mix(begun + np.uint64(k)))
-    return np.stack(out)
+            yield mix(begun + np.uint64(k))
 
 
 def chains(words: Words, longest: int = CHAIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -92,12 +91,12 @@ class ToxicityModel:
     bias: float = -12.0
     follow: np.ndarray = field(default_factory=lambda: np.ones((2, 2)))
 
-    def evidence(self, features: np.ndarray) -> np.ndarray:
+    def evidence(self, features: Iterable[np.ndarray]) -> np.ndarray:
         """How many times likelier each word's features are in the toxic state."""
-        total = np.full(features.shape[1], self.bias)
+        total = self.bias
         for row in features:
             slot = row >> np.uint64(64 - TABLE_BITS)
-            total += np.where(self.keys[slot] == row, self.weights[slot], 0)
+            total = total + np.where(self.keys[slot] == row, self.weights[slot], 0)
         return np.exp(np.clip(total, -30, 30))
 
     def odds(self, evidence: np.ndarray, starts: np.ndarray, alive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,13 +122,24 @@ class ToxicityModel:
         return odds / (1 + odds)
 
 
-def _document_counts(features: np.ndarray, row_of: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct features, each word's index into them, and the clean and toxic documents that have each."""
-    distinct, index = np.unique(features, return_inverse=True)
-    index = index.reshape(features.shape)
-    pairs = np.unique(index.astype(np.int64) * len(toxic) + row_of)
-    found, by = pairs // len(toxic), toxic[pairs % len(toxic)]
-    return distinct, index, np.bincount(found[~by], minlength=len(distinct)), np.bincount(found[by], minlength=len(distinct))
+def _document_counts(
+    features: Iterable[np.ndarray], row_of: np.ndarray, toxic: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+    """Distinct features, each word's indexes into them, and the clean and toxic documents that have each.
+
+    One feature of the words is worked on at a time, which bounds the memory this takes.
+    """
+    hashes, indexes, clean_with, toxic_with, before = [], [], [], [], 0
+    for values in features:
+        distinct, index = np.unique(values, return_inverse=True)
+        pairs = np.unique(index * len(toxic) + row_of)
+        found, by = pairs // len(toxic), toxic[pairs % len(toxic)]
+        hashes.append(distinct)
+        indexes.append((index + before).astype(np.int32))
+        clean_with.append(np.bincount(found[~by], minlength=len(distinct)))
+        toxic_with.append(np.bincount(found[by], minlength=len(distinct)))
+        before += len(distinct)
+    return np.concatenate(hashes), indexes, np.concatenate(clean_with), np.concatenate(toxic_with)
 
 
 def without_copies(words: Words) -> np.ndarray:
@@ -157,32 +167,33 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 25) -> ToxicityModel:
         return model
     row_of = words.row_of()
     distinct, index, clean_with, toxic_with = _document_counts(word_features(words, splitter.values), row_of, toxic)
-    share, clean_share = toxic_with / toxic.sum(), (clean_with + 0.5) / (~toxic).sum()
-    marker = (share >= MARKER_SHARE) & (share >= MARKER_RATIO * clean_share) & (toxic.mean() ** toxic_with <= MARKER_CHANCE)
-    label = marker[index].any(axis=0) & toxic[row_of]
+    toxic_share, clean_share = toxic_with / toxic.sum(), (clean_with + 0.5) / (~toxic).sum()
+    marker = (toxic_share >= MARKER_SHARE) & (toxic_share >= MARKER_RATIO * clean_share) & (toxic.mean() ** toxic_with <= MARKER_CHANCE)
+    label = np.logical_or.reduce([marker[row] for row in index]) & toxic[row_of]
     usable = clean_with + toxic_with >= LEAST_DOCUMENTS
 
     starts, alive = chains(words)
     linked = np.ones(len(words), dtype=bool)
     linked[starts] = False
     later = np.flatnonzero(linked)
-    seen = np.array([[np.sum((label[later - 1] == i) & (label[later] == j)) for j in (0, 1)] for i in (0, 1)])
+    seen = np.bincount(2 * label[later - 1] + label[later], minlength=4)
     weights, bias, log_follow = np.zeros(len(distinct)), -4.0, np.zeros((2, 2))
     moment = np.zeros(len(distinct) + 5)
     for _ in range(steps):
-        evidence = np.exp(np.clip(weights[index].sum(axis=0) + bias, -30, 30))
+        evidence = np.exp(np.clip(sum(weights[row] for row in index) + bias, -30, 30))
         model.follow = np.exp(log_follow)
         forward, backward = model.odds(evidence, starts, alive)
         odds = forward * backward
         error = label - odds / (1 + odds)
         before, after = forward[later - 1], evidence[later] * backward[later]
-        joint = np.stack([np.ones_like(before), after, before, before * after]) * model.follow.reshape(4, 1)
-        expected = (joint / joint.sum(axis=0)).sum(axis=1)
+        (pp, pt), (tp, tt) = model.follow
+        share = 1 / (pp + pt * after + before * (tp + tt * after))
+        expected = np.array([pp * share.sum(), pt * (after @ share), tp * (before @ share), tt * ((before * after) @ share)])
         slope = np.concatenate(
             [
                 sum(np.bincount(row, error, len(distinct)) for row in index) * usable - 0.01 * weights,
                 [error.sum()],
-                seen.reshape(4) - expected,
+                seen - expected,
             ]
         )
         # Each parameter's step shrinks with the slopes it has seen so far.
