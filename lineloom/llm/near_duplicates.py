@@ -8,13 +8,14 @@ their complete sets.
 
 Groups of copies never meet as pairs. Documents with equal sets are one class; in a band
 shared by many classes each is compared with one of them. Where that leaves a band in more
-than one component, its members meet in blocks of bounded size: all sketches of a block are
-compared in place, and each member passes on only its most similar partners in other
-components. The work grows with the number of documents, not of pairs.
+than one component, the complete sets of all its members are compared, many at once as a
+product of matrices, and only the pairs of components that belong together are passed on. So
+no link between sets that share a band is missed.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from lineloom.llm.components import connected_components, join_on_hot_key
-from lineloom.llm.words import WHITE_SPACE, Words, WordSplitter, map_texts, mix, sequence_hashes
+from lineloom.llm.words import WHITE_SPACE, Words, WordSplitter, map_texts, mix, sequence_hashes, text_bytes
 from lineloom.session import materialize
 from lineloom.sources.tables import read_table
 
@@ -43,11 +44,11 @@ BANDS = (1, 2, 3, 4, 6, 8, 11, 16, 23, 32)
 BITMAP_WORDS = 1 << 17
 #: Standard errors below the threshold at which a sketch rules a pair out.
 MARGIN = 6.0
-#: Members of a band whose sketches are all compared with each other. A larger band is dealt
-#: into blocks of this size, anew for each band, so similar documents meet in one of theirs.
-BLOCK_MEMBERS = 256
-#: Partners in other components that a member passes on from each block, the most similar first.
-PARTNERS = 4
+#: Members of a band that are compared in one place. A larger band is dealt into blocks of half
+#: this size, and every two blocks meet.
+CELL_MEMBERS = 2048
+#: Shingles that are counted at once when sets are compared, which bounds the memory.
+COLUMNS = 1024
 
 SKETCH = StructType(
     [StructField("size", LongType()), StructField("set_id", BinaryType()), StructField("registers", BinaryType())]
@@ -173,15 +174,15 @@ def promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
-def only_needed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``texts`` without most of those that no pair needs, so that few are shuffled.
+def only_needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose id is not among ``ids``, so that few are shuffled.
 
     A bitmap of the needed ids' hashes, of ``BITMAP_WORDS`` numbers however many ids there
     are, goes to every executor. It lets some others pass, which the joins then drop.
     """
     place = F.pmod(F.xxhash64("id"), F.lit(64 * BITMAP_WORDS))
     bit, word = (place % 64).cast("int"), F.floor(place / 64)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+    ids = ids.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
     bitmap = F.broadcast(ids.groupBy("word").agg(F.bit_or("bits").alias("bits")))
     found = texts.withColumn("word", word).join(bitmap, "word")
     return found.where(F.getbit("bits", bit) == 1).select("id", "text")
@@ -190,7 +191,7 @@ def only_needed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs ``a, b`` whose complete shingle sets are similar enough; ``texts`` has ``id, text``."""
     pairs = materialize(pairs)
-    texts = only_needed(texts, pairs)
+    texts = only_needed(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     pairs = join_on_hot_key(pairs.select("a", "b"), texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     pairs = join_on_hot_key(pairs, texts.select(F.col("id").alias("b"), "text"), "b")
 
@@ -219,56 +220,76 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(joined.select("id", F.coalesce("whole", "component").alias("component")))
 
 
-def _partners(rows: pa.Table) -> pa.RecordBatch:
-    """Pairs ``a, b`` of the most similar members of different components in each block."""
-    band, block, ids, sizes, components = (rows.column(c).to_numpy() for c in ("band", "block", "id", "size", "component"))
-    values = _register_rows(rows.column("registers"))
-    new = np.flatnonzero((band[1:] != band[:-1]) | (block[1:] != block[:-1])) + 1
-    # Number of rows from each row to the end of its block.
-    left = np.repeat([*new, len(ids)], np.diff([0, *new, len(ids)])) - np.arange(len(ids))
-    found = []
-    for step in range(1, int(left.max())):
-        a = np.flatnonzero(left > step)
-        b = a + step
-        close = 100 * np.minimum(sizes[a], sizes[b]) >= SIMILARITY * np.maximum(sizes[a], sizes[b])
-        apart = close & (components[a] != components[b])
-        a, b = a[apart], b[apart]
-        similarity, used = estimated_similarity(values[a], values[b], sizes[a], sizes[b])
-        kept = possible(similarity, used)
-        found.append((a[kept], b[kept], similarity[kept]))
-    a, b, similarity = (np.concatenate(column) for column in zip(*found)) if found else np.zeros((3, 0), dtype=np.int64)
-    # Each pair counts for both of its members.
-    member, pair = np.concatenate([a, b]), np.tile(np.arange(len(a)), 2)
-    order = np.lexsort([-similarity[pair], member])
-    member, pair = member[order], pair[order]
-    rank = np.arange(len(member)) - np.searchsorted(member, member)
-    pair = np.unique(pair[rank < PARTNERS])
-    a, b = ids[a[pair]], ids[b[pair]]
-    return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
-
-
-def partners_in_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Distinct pairs ``a, b`` that may link the components that share a band."""
+def _linked(data: np.ndarray, sizes: np.ndarray, components: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of components that have linked members, from the sets of one cell, one after the other in ``data``."""
+    names, of = np.unique(components, return_inverse=True)
+    # Members of one component need no comparison, so the largest component only meets the others.
+    others = np.flatnonzero(of != np.bincount(of).argmax())
+    _, column, counts = np.unique(data, return_inverse=True, return_counts=True)
+    shared = counts[column] > 1
+    column, member = (np.cumsum(counts > 1) - 1)[column[shared]], np.repeat(np.arange(len(sizes)), sizes)[shared]
+    order = np.argsort(column, kind="stable")
+    column, member = column[order], member[order]
+    common = np.zeros((len(others), len(sizes)), dtype=np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        present = np.zeros((len(sizes), column[part][-1] + 1 - first), dtype=np.float32)
+        present[member[part], column[part] - first] = 1
+        common += present[others] @ present.T
+    common = common.astype(np.int64)
+    a, b = np.nonzero(100 * common >= SIMILARITY * (sizes[others][:, None] + sizes - common))
+    pairs = np.unique(np.stack([of[others[a]], of[b]]), axis=1)
+    a, b = names[pairs[:, pairs[0] != pairs[1]]]
+    return a, b
+
+
+def links_between_components(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` of components with linked members in a common band.
+
+    All members of a band are compared by their complete sets, but for those already in one component.
+    """
     counts = members.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    members = join_on_hot_key(members, counts.where("low < high").select("band", "n"), "band")
-    block = F.pmod(F.xxhash64("id", "band"), F.ceil(F.col("n") / BLOCK_MEMBERS)).alias("block")
-    members = join_on_hot_key(members.select("band", block, "id", "size", "component"), classes.select("id", "registers"), "id")
+    # Two members have been compared already, as one of them is the first of the band.
+    members = materialize(join_on_hot_key(members, counts.where("n > 2 and low < high").select("band", "n"), "band"))
+
+    blocks = F.when(F.col("n") <= CELL_MEMBERS, 1).otherwise(F.ceil(2 * F.col("n") / CELL_MEMBERS))
+    own = F.pmod(F.xxhash64("id", "band"), blocks)
+    cells = members.select("band", "id", "component", blocks.alias("blocks"), own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+    cells = cells.where("own != other or blocks = 1").select("band", "id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        splitter = WordSplitter(WHITE_SPACE, fold_case=True)
+
+        def work(texts: pa.Array) -> pa.Array:
+            hashes, offsets = shingle_sets(splitter.split(texts))
+            return pa.array([hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
+
+        return work
+
+    needed = only_needed(texts, members.select("id"))
+    cells = join_on_hot_key(cells, map_texts(needed, "text", "set", BinaryType(), prepare, ["id"]), "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch] if waiting is None else [*waiting.to_batches(), batch])
-            # The last block may go on in the next batch.
-            band, block = rows.column("band").to_numpy(), rows.column("block").to_numpy()
-            complete = np.flatnonzero((band != band[-1]) | (block != block[-1]))
-            end = int(complete[-1]) + 1 if len(complete) else 0
-            if end:
-                yield _partners(rows.slice(0, end))
-            waiting = rows.slice(end)
-        if waiting is not None:
-            yield _partners(waiting)
-
-    dealt = members.repartition("band", "block").sortWithinPartitions("band", "block")
+        for batch in itertools.chain(batches, [None]):
+            rows = [*(waiting.to_batches() if waiting else ()), *([batch] if batch else ())]
+            if not rows:
+                continue
+            rows = pa.Table.from_batches(rows)
+            keys = np.stack([rows.column(c).to_numpy() for c in ("band", "low", "high")])
+            edges = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), rows.num_rows]
+            if batch:  # the last cell may go on in the next batch
+                waiting = rows.slice(edges[-2])
+                edges.pop()
+            data, offsets = text_bytes(rows.column("set").combine_chunks())
+            components = rows.column("component").to_numpy()
+            for first, last in zip(edges, edges[1:]):
+                if (components[first:last] != components[first]).any():
+                    hashes = data[offsets[first] : offsets[last]].view(np.uint64)
+                    a, b = _linked(hashes, np.diff(offsets[first : last + 1]) // 8, components[first:last])
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    dealt = cells.select("band", "low", "high", "component", "set").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
     return dealt.mapInArrow(run, "a long, b long").distinct()
 
 
@@ -282,8 +303,7 @@ def classes_by_similarity(classes: DataFrame, texts: DataFrame) -> DataFrame:
     links = confirmed(promising(pairs, classes), texts)
     components = _merged(classes.select("id", F.col("id").alias("component")), links)
 
-    members = materialize(join_on_hot_key(shared.drop("b"), components, "id"))
-    links = materialize(confirmed(partners_in_blocks(members, classes), texts))
+    links = materialize(links_between_components(join_on_hot_key(shared.drop("b"), components, "id"), texts))
     return components if links.isEmpty() else _merged(components, links)
 
 

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -43,6 +44,25 @@ def test_near_duplicates(spark):
     assert [got[i].n_shingles for i in (1, 5, 7, 8, 10)] == [59, 1, 0, 0, 4]
 
 
+def test_large_groups_of_near_copies_against_all_pairs(spark):
+    # Made-up variants of one text, most of them a little less than 80 % alike.
+    random = np.random.default_rng(3)
+    texts = [[f"x{random.integers(1000000)}" if random.random() < 0.045 else f"w{i}" for i in range(150)] for _ in range(900)]
+    sets = [set(zip(words, words[1:])) for words in texts]
+    column = {pair: k for k, pair in enumerate(set().union(*sets))}
+    present = np.zeros((len(sets), len(column)), dtype=np.float32)
+    for row, pairs in zip(present, sets):
+        row[[column[pair] for pair in pairs]] = 1
+    common, sizes = present @ present.T, present.sum(axis=1)
+    linked = 100 * common >= 80 * (sizes[:, None] + sizes - common)
+    expected = np.arange(len(sets))
+    while (new := np.where(linked, expected, len(sets)).min(axis=1)).tolist() != expected.tolist():
+        expected = new
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.link_near_duplicates(docs).collect()}
+    assert got == dict(enumerate(expected.tolist()))
+
+
 def test_repeated_passages_against_a_plain_search(spark):
     passage = " ".join(f"p{i}" for i in range(30))
     texts = {5: f"first {passage} end", 7: f"a b {passage}", 8: passage + " " + passage, 9: None, 10: " ".join(passage.split()[:12]), 11: "x"}
