@@ -2,7 +2,8 @@
 
 A document is the set of its two-word sequences. Its sketch deals the hashes of the set over
 buckets and keeps the smallest of each, not in full but as its number of leading zeros and
-the bits after them. Documents that agree in a band of buckets are compared: first by the
+the bits after them. Documents that agree in a band of buckets, or short ones in a few hashes
+that follow each other, are compared: first by the
 similarity their sketches suggest, corrected for registers that agree by chance, then by
 their complete sets.
 
@@ -39,7 +40,11 @@ BUCKETS = 1 << BUCKET_BITS
 #: Numbers of bands that the buckets are cut into. Two sets of up to s shingles that are 80 %
 #: alike differ in at most s / 4 of them, so of s // 4 + 1 bands one is equal. Larger sets get
 #: 32 bands of 4 buckets, which miss a pair once in 20 million times.
-BANDS = (1, 2, 3, 4, 6, 8, 11, 16, 23, 32)
+BANDS = (11, 16, 23, 32)
+#: Up to this size the equal band is too often an empty one, so sets are found by windows: each
+#: run of 4 hashes in their cyclic order. Of c common hashes, c / 4 others at most lie between,
+#: and each breaks 3 of the c common windows, so one is always left.
+WINDOWED, WINDOW = 40, 4
 #: Size of the bitmap that tells which texts are needed: 64 bits each, 2 MB in all.
 BITMAP_WORDS = 1 << 17
 #: Standard errors below the threshold at which a sketch rules a pair out.
@@ -51,7 +56,12 @@ CELL_MEMBERS = 2048
 COLUMNS = 1024
 
 SKETCH = StructType(
-    [StructField("size", LongType()), StructField("set_id", BinaryType()), StructField("registers", BinaryType())]
+    [
+        StructField("size", LongType()),
+        StructField("set_id", BinaryType()),
+        StructField("registers", BinaryType()),
+        StructField("windows", BinaryType()),
+    ]
 )
 
 
@@ -85,8 +95,23 @@ def registers(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def windows(hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Keys of the windows of each small set; none for a set that can only be linked with its equals."""
+    sizes = np.diff(offsets)
+    sizes = np.where((sizes >= WINDOW) & (sizes <= WINDOWED * 100 // SIMILARITY), sizes, 0)
+    # All windows of a set of 4 are the same.
+    counts = np.where(sizes == WINDOW, 1, sizes)
+    ends = np.cumsum(counts)
+    place = np.arange(counts.sum()) - np.repeat(ends - counts, counts)
+    first, size = np.repeat(offsets[:-1], counts), np.repeat(sizes, counts)
+    keys = np.zeros(len(place), dtype=np.uint64)
+    for k in range(WINDOW):
+        keys += mix(hashes[first + (place + k) % size])
+    return np.split(mix(keys), ends[:-1])
+
+
 def sketch(docs: DataFrame, into: str = "sketch", keep: list[str] | None = None) -> DataFrame:
-    """Add the size, an identifier and the registers of each whole text's shingle set."""
+    """Add the size, an identifier, the registers and the windows of each whole text's shingle set."""
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
         splitter = WordSplitter(WHITE_SPACE, fold_case=True)
@@ -99,7 +124,8 @@ def sketch(docs: DataFrame, into: str = "sketch", keep: list[str] | None = None)
                 ids[filled, k] = np.add.reduceat(mix(hashes + np.uint64(k + 1)), offsets[filled])
             binary = lambda rows: pa.array([row.tobytes() for row in rows], pa.binary())
             return pa.StructArray.from_arrays(
-                [pa.array(np.diff(offsets)), binary(ids), binary(registers(hashes, offsets))], names=SKETCH.names
+                [pa.array(np.diff(offsets)), binary(ids), binary(registers(hashes, offsets)), binary(windows(hashes, offsets))],
+                names=SKETCH.names,
             )
 
         return work
@@ -112,9 +138,9 @@ def _register_rows(column: pa.Array) -> np.ndarray:
 
 
 def bands(classes: DataFrame) -> DataFrame:
-    """Rows ``band, id, size`` for every band of registers that is not empty.
+    """Rows ``band, id, size`` for every window of a small set, and every band of registers of a larger one that is not empty.
 
-    How many bands a pair needs depends on the larger of its sets, so a set is cut for its own
+    Sets of sizes that can be linked with both a small and a larger one have both. How many bands a pair needs depends on the larger of its sets, so a set is cut for its own
     size and for that of the largest set it can be linked with.
     """
 
@@ -127,15 +153,18 @@ def bands(classes: DataFrame) -> DataFrame:
             own, largest = (
                 np.minimum(np.searchsorted(BANDS, size // 4 + 1), len(BANDS) - 1) for size in (sizes, sizes * 100 // SIMILARITY)
             )
+            keys, counts = text_bytes(batch.column("windows"))
+            members = [pa.array(np.repeat(column, np.diff(counts) // 8)) for column in (ids, sizes)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *members], names=["band", "id", "size"])
             for level, n in enumerate(BANDS):
-                rows = np.flatnonzero((own <= level) & (level <= largest))
+                rows = np.flatnonzero((own <= level) & (level <= largest) & (sizes > WINDOWED))
                 keys = np.add.reduceat(values[rows], np.arange(n) * BUCKETS // n, axis=1)
                 filled = keys != 0
                 keys = mix(keys + mix(np.arange(n, dtype=np.uint64) + np.uint64(64 * n))).view(np.int64)
                 members = [pa.array(np.repeat(column[rows], filled.sum(axis=1))) for column in (ids, sizes)]
                 yield pa.RecordBatch.from_arrays([pa.array(keys[filled]), *members], names=["band", "id", "size"])
 
-    return classes.select("id", "size", "registers").mapInArrow(run, "band long, id long, size long")
+    return classes.select("id", "size", "registers", "windows").mapInArrow(run, "band long, id long, size long")
 
 
 def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -319,11 +348,11 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = materialize(sketch(docs, keep=["doc_id"]).select("doc_id", "sketch.*"))
     filled = sketches.where("size > 0 and doc_id is not null")
     classes = materialize(
-        filled.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("registers").alias("registers"))
+        filled.groupBy("set_id").agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("size", "registers", "windows")))
     )
     components = classes_by_similarity(classes, docs.select(F.col("doc_id").alias("id"), "text"))
     labelled = join_on_hot_key(classes.select("set_id", "id"), components, "id").select("set_id", "component")
-    joined = join_on_hot_key(sketches.drop("registers"), labelled, "set_id", "left")
+    joined = join_on_hot_key(sketches.drop("registers", "windows"), labelled, "set_id", "left")
     in_set = F.when(F.col("size") > 0, F.col("component"))
     return joined.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce(in_set, "doc_id").alias("component_id"))
 

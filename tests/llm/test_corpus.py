@@ -63,6 +63,17 @@ def test_large_groups_of_near_copies_against_all_pairs(spark):
     assert got == dict(enumerate(expected.tolist()))
 
 
+def test_short_texts_and_their_near_copies_share_a_band():
+    random = np.random.default_rng(4)
+    for size in [*range(4, 51)] * 20:
+        hashes = random.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+        missing = size // 5
+        parts = random.integers(missing + 1)
+        a, b = np.sort(hashes[parts:]), np.sort(np.delete(hashes, np.s_[parts:missing]))
+        keys = [set(w.tolist()) for w in near_duplicates.windows(np.concatenate([a, b]), np.cumsum([0, len(a), len(b)]))]
+        assert keys[0] & keys[1]
+
+
 def test_repeated_passages_against_a_plain_search(spark):
     passage = " ".join(f"p{i}" for i in range(30))
     texts = {5: f"first {passage} end", 7: f"a b {passage}", 8: passage + " " + passage, 9: None, 10: " ".join(passage.split()[:12]), 11: "x"}
