@@ -17,6 +17,9 @@ from lineloom.llm.words import free_name
 from lineloom.session import output_dir
 from lineloom.sources.tables import read_table
 
+#: Words in the sequences that near copies share. Shorter ones would also drop texts that differ in many places.
+SHINGLE = 5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose most toxic word is more likely harmless than not."""
@@ -27,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id."""
-    linked = near_duplicates.link_near_duplicates(docs)
+    linked = near_duplicates.link_near_duplicates(docs, SHINGLE)
     copies = linked.where("doc_id != component_id").select("doc_id").distinct()
     return join_on_hot_key(docs, copies, "doc_id", "left_anti").select(*docs.columns)
 

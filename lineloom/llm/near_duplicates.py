@@ -1,6 +1,6 @@
 """Near-duplicate documents by HyperMinHash sketches.
 
-A document is the set of its two-word sequences. Its sketch deals the hashes of the set over
+A document is the set of its word sequences of a given length. Its sketch deals the hashes of the set over
 buckets and keeps the smallest of each, not in full but as its number of leading zeros and
 the bits after them. Documents that agree in a band of buckets, or short ones in a few hashes
 that follow each other, are compared: first by the
@@ -30,8 +30,9 @@ from lineloom.llm.words import WHITE_SPACE, Words, WordSplitter, map_texts, mix,
 from lineloom.session import materialize
 from lineloom.sources.tables import read_table
 
-#: Documents are linked from this percentage of common two-word sequences on.
+#: Documents are linked from this percentage of common word sequences on.
 SIMILARITY = 80
+#: Words in a sequence, unless the caller asks for another length.
 SHINGLE = 2
 
 #: 2 ** 7 buckets; 10 bits are kept after the leading one.
@@ -65,15 +66,19 @@ SKETCH = StructType(
 )
 
 
-def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, ascending, and the offsets of the texts in them.
 
     A text of fewer words than a shingle is one shingle as a whole; one without words has none.
     """
-    hashes, inside = sequence_hashes(words, SHINGLE)
+    hashes, inside = sequence_hashes(words, length)
     row_of = words.row_of()
-    short = np.flatnonzero((words.counts > 0) & (words.counts < SHINGLE))
-    hashes = np.concatenate([hashes[inside], words.hashes[words.rows[short]]])
+    short = np.flatnonzero((words.counts > 0) & (words.counts < length))
+    whole = words.hashes[words.rows[short]]
+    for k in range(1, length - 1):
+        longer = words.counts[short] > k
+        whole[longer] = mix(whole[longer] + np.uint64(1)) + words.hashes[words.rows[short[longer]] + k]
+    hashes = np.concatenate([hashes[inside], whole])
     rows = np.concatenate([row_of[: len(inside)][inside], short])
     order = np.lexsort([hashes, rows])
     hashes, rows = hashes[order], rows[order]
@@ -110,14 +115,14 @@ def windows(hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return np.split(mix(keys), ends[:-1])
 
 
-def sketch(docs: DataFrame, into: str = "sketch", keep: list[str] | None = None) -> DataFrame:
+def sketch(docs: DataFrame, shingle: int, into: str = "sketch", keep: list[str] | None = None) -> DataFrame:
     """Add the size, an identifier, the registers and the windows of each whole text's shingle set."""
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
         splitter = WordSplitter(WHITE_SPACE, fold_case=True)
 
         def work(texts: pa.Array) -> pa.Array:
-            hashes, offsets = shingle_sets(splitter.split(texts))
+            hashes, offsets = shingle_sets(splitter.split(texts), shingle)
             ids = np.zeros((len(texts), 2), dtype=np.uint64)
             filled = np.flatnonzero(np.diff(offsets))
             for k in range(2 if len(filled) else 0):
@@ -217,7 +222,7 @@ def only_needed(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return found.where(F.getbit("bits", bit) == 1).select("id", "text")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
     """Pairs ``a, b`` whose complete shingle sets are similar enough; ``texts`` has ``id, text``."""
     pairs = materialize(pairs)
     texts = only_needed(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
@@ -230,7 +235,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             similar = np.zeros(batch.num_rows, dtype=bool)
             for i in range(batch.num_rows):
                 both = pa.concat_arrays([batch.column("text_a").slice(i, 1), batch.column("text").slice(i, 1)])
-                hashes, offsets = shingle_sets(splitter.split(both))
+                hashes, offsets = shingle_sets(splitter.split(both), shingle)
                 union = len(np.unique(hashes))
                 similar[i] = 100 * (len(hashes) - union) >= SIMILARITY * union
             yield batch.select(["a", "b"]).filter(pa.array(similar))
@@ -272,7 +277,7 @@ def _linked(data: np.ndarray, sizes: np.ndarray, components: np.ndarray) -> tupl
     return a, b
 
 
-def links_between_components(members: DataFrame, texts: DataFrame) -> DataFrame:
+def links_between_components(members: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
     """Distinct pairs ``a, b`` of components with linked members in a common band.
 
     All members of a band are compared by their complete sets, but for those already in one component.
@@ -290,7 +295,7 @@ def links_between_components(members: DataFrame, texts: DataFrame) -> DataFrame:
         splitter = WordSplitter(WHITE_SPACE, fold_case=True)
 
         def work(texts: pa.Array) -> pa.Array:
-            hashes, offsets = shingle_sets(splitter.split(texts))
+            hashes, offsets = shingle_sets(splitter.split(texts), shingle)
             return pa.array([hashes[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
 
         return work
@@ -322,35 +327,35 @@ def links_between_components(members: DataFrame, texts: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long").distinct()
 
 
-def classes_by_similarity(classes: DataFrame, texts: DataFrame) -> DataFrame:
+def classes_by_similarity(classes: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
     """The component (``id, component``) of every class of equal sets; ``texts`` has ``id, text``."""
     members = materialize(bands(classes))
     first = members.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
     # Only bands with several members matter from here on.
     shared = materialize(join_on_hot_key(members, first.select("band", "b"), "band"))
     pairs = shared.where("id != b").select(F.col("id").alias("a"), "b").distinct()
-    links = confirmed(promising(pairs, classes), texts)
+    links = confirmed(promising(pairs, classes), texts, shingle)
     components = _merged(classes.select("id", F.col("id").alias("component")), links)
 
-    links = materialize(links_between_components(join_on_hot_key(shared.drop("b"), components, "id"), texts))
+    links = materialize(links_between_components(join_on_hot_key(shared.drop("b"), components, "id"), texts, shingle))
     return components if links.isEmpty() else _merged(components, links)
 
 
-def link_near_duplicates(docs: DataFrame) -> DataFrame:
+def link_near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
-    Documents are linked if their sets of two-word sequences (A-Z read as a-z, words cut at
+    Documents are linked if their sets of sequences of ``shingle`` words (A-Z read as a-z, words cut at
     ASCII white space) are at least 80 % alike; ``component_id`` is the smallest id reachable
     over links. A NULL text, or one without words, has an empty set and is linked with nothing.
     A row without an id is linked with nothing and has no component. Rows with the same id are
     one document with several texts.
     """
-    sketches = materialize(sketch(docs, keep=["doc_id"]).select("doc_id", "sketch.*"))
+    sketches = materialize(sketch(docs, shingle, keep=["doc_id"]).select("doc_id", "sketch.*"))
     filled = sketches.where("size > 0 and doc_id is not null")
     classes = materialize(
         filled.groupBy("set_id").agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("size", "registers", "windows")))
     )
-    components = classes_by_similarity(classes, docs.select(F.col("doc_id").alias("id"), "text"))
+    components = classes_by_similarity(classes, docs.select(F.col("doc_id").alias("id"), "text"), shingle)
     labelled = join_on_hot_key(classes.select("set_id", "id"), components, "id").select("set_id", "component")
     joined = join_on_hot_key(sketches.drop("registers", "windows"), labelled, "set_id", "left")
     in_set = F.when(F.col("size") > 0, F.col("component"))

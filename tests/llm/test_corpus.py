@@ -63,6 +63,14 @@ def test_large_groups_of_near_copies_against_all_pairs(spark):
     assert got == dict(enumerate(expected.tolist()))
 
 
+def test_texts_with_scattered_changes_are_both_kept(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = [f"x{i}" if i % 20 == 10 else w for i, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join([*words, "end"])), (4, "a b c"), (5, "a b d"), (6, "A b c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 2, 4, 5]
+
+
 def test_short_texts_and_their_near_copies_share_a_band():
     random = np.random.default_rng(4)
     for size in [*range(4, 51)] * 20:
