@@ -29,8 +29,10 @@ NONE = len(KINDS)
 
 #: Documents that the field's potentials are counted on, and their largest size.
 SAMPLE_DOCUMENTS, SAMPLE_TEXT_BYTES = 2000, 16 << 10
-#: Rounds of message passing; messages that have settled no longer change.
-ROUNDS = 8
+#: A document's messages have settled once a round changes none of them by more than this.
+SETTLED = 1e-4
+#: Messages that still swing after this many rounds are damped more in each further one.
+FREE_ROUNDS = 100
 
 SPANS = ArrayType(
     StructType(
@@ -143,22 +145,24 @@ class SkipChain:
 
     def label(self, documents: list[list[Mention]]) -> None:
         """Set the kind of every candidate, by sum-product message passing over all documents at once."""
-        mentions, chain, skips = [], [], []
+        mentions, alone, chain, skips, ends = [], [], [], [], []
         for document in documents:
             if all(m.kind != NONE for m in document):
                 continue
-            first, latest = len(mentions), {}
+            first, same = len(alone), {}
+            mentions += zip(range(first, first + len(document)), document)
+            alone += map(self.alone, document)
             for i, mention in enumerate(document, first):
-                if i > first:
+                same.setdefault(mention.same_as(), []).append(i)
+                if i > first and mention.same_as() != document[i - first - 1].same_as():
                     chain.append((i - 1, i))
-                key = mention.same_as()
-                if latest.get(key, i - 1) != i - 1:
-                    skips.append((latest[key], i))
-                elif key in latest:
-                    chain.pop()
-                    skips.append((i - 1, i))
-                latest[key] = i
-            mentions += document
+            for members in same.values():
+                if len(members) > 1:
+                    # The number itself is a node that all its mentions are linked to. It is known if one of them is.
+                    known = [alone[i] for i in members if document[i - first].kind != NONE]
+                    skips += [(i, len(alone)) for i in members]
+                    alone.append(np.max(known, axis=0) if known else np.zeros(NONE + 1))
+            ends.append(len(alone))
         if not mentions:
             return
         links = np.array(chain + skips, dtype=np.int64).reshape(-1, 2)
@@ -166,16 +170,21 @@ class SkipChain:
         source, target = np.concatenate([links, links[:, ::-1]]).T
         pairs = np.concatenate([pairs, pairs.transpose(0, 2, 1)])
         back = np.roll(np.arange(len(source)), len(links))
-        alone = np.stack([self.alone(m) for m in mentions])
+        document_of = np.searchsorted(ends, source, side="right")
         messages = np.zeros((len(source), NONE + 1))
-        belief = np.array(alone)
-        for _ in range(ROUNDS if len(source) else 0):
-            sent = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + pairs, axis=1)
-            messages = 0.5 * messages + 0.5 * (sent - sent.max(axis=1, keepdims=True))
-            belief = np.array(alone)
-            np.add.at(belief, target, messages)
-        for mention, kind in zip(mentions, belief.argmax(axis=1).tolist()):
-            mention.kind = kind if mention.kind == NONE else mention.kind
+        belief = np.stack(alone)
+        active, rounds = np.arange(len(source)), 0
+        while len(active):
+            sent = np.logaddexp.reduce((belief[source[active]] - messages[back[active]])[:, :, None] + pairs[active], axis=1)
+            change = 0.5 * 0.9 ** max(0, rounds - FREE_ROUNDS) * (sent - sent.max(axis=1, keepdims=True) - messages[active])
+            messages[active] += change
+            np.add.at(belief, target[active], change)
+            moving = np.zeros(len(ends), dtype=bool)
+            moving[document_of[active[np.abs(change).max(axis=1) > SETTLED]]] = True
+            active, rounds = active[moving[document_of[active]]], rounds + 1
+        kinds = belief.argmax(axis=1).tolist()
+        for i, mention in mentions:
+            mention.kind = kinds[i] if mention.kind == NONE else mention.kind
 
 
 def learn(texts: Iterable[str]) -> SkipChain:

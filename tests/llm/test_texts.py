@@ -107,6 +107,16 @@ def test_a_number_known_once_is_known_everywhere(spark):
     assert [r.text for r in personal_data.redact(docs, model).collect()] == ["call [phone] now, later [phone]; order 12345678", None]
 
 
+def test_a_number_known_once_is_known_in_a_long_document():
+    # Made-up phone number.
+    model = personal_data.SkipChain({"10 digits": np.array([0, 0, 0, 0.8, 0])})
+    document = personal_data.find_mentions("+3435556039" + " and 3435556039" * 60)
+    other = personal_data.find_mentions("3435556039, 3435556039")
+    model.label([document, other])
+    assert [m.kind for m in document] == [personal_data.KINDS.index("phone")] * 61
+    assert [m.kind for m in other] == [personal_data.NONE] * 2
+
+
 def test_contamination_in_one_or_many_blocks(spark):
     # Made-up benchmark items, one of them shorter than a window.
     passage = " ".join(f"p{i}" for i in range(20))
