@@ -1,7 +1,8 @@
 """Personal data found by patterns and completed by a skip-chain conditional random field.
 
-Patterns find e-mail and IP addresses, card and phone numbers. Numbers and addresses that no
-pattern accepts are candidates, such as a phone number written without its ``+``. The field
+Patterns find e-mail and IP addresses, card and phone numbers. Numbers that no pattern accepts
+but that could be a card or phone number are candidates, such as a phone number written without
+its ``+`` or a card number with dots. The field
 labels all mentions of a document together: neighbouring mentions are linked, and so are
 distant ones with the same digits or letters, so a number recognised once is recognised
 wherever it recurs. Loopy message passing gives each candidate's most likely kind. Spans
@@ -69,7 +70,7 @@ def is_valid(kind: str, text: str) -> bool:
     """Whether a number of the right form can be of this kind."""
     if kind == "ip":
         parts = text.split(".")
-        return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in parts if p)
+        return len(parts) == 4 and all(p.isdecimal() and len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in parts)
     digits = _NOT_DIGITS.sub("", text)
     return 16 <= len(digits) <= 19 and passes_luhn(digits) if kind == "card" else 8 <= len(digits) <= 15
 
@@ -117,7 +118,7 @@ def find_mentions(text: str) -> list[Mention]:
         for match in _CANDIDATE.finditer(part):
             while at < len(spans) and spans[at][1] <= match.start():
                 at += 1
-            if (at == len(spans) or spans[at][0] >= match.end()) and is_valid("phone", match.group()):
+            if (at == len(spans) or spans[at][0] >= match.end()) and any(is_valid(kind, match.group()) for kind in ("card", "phone")):
                 found.append(Mention(offset + match.start(), offset + match.end(), NONE, match.group()))
     found.sort(key=lambda m: (m.start, m.kind))
     return found

@@ -117,6 +117,13 @@ def test_a_number_known_once_is_known_in_a_long_document():
     assert [m.kind for m in other] == [personal_data.NONE] * 2
 
 
+def test_a_card_number_is_known_with_other_separators():
+    # Made-up text with a card number reserved for tests.
+    document = personal_data.find_mentions("4111 1111 1111 1111, 4111.1111.1111.1111 or 4111  1111  1111  1111; 1)2.345.678.90")
+    personal_data.SkipChain().label([document])
+    assert [m.kind for m in document] == [personal_data.KINDS.index("card")] * 3 + [personal_data.NONE]
+
+
 def test_contamination_in_one_or_many_blocks(spark):
     # Made-up benchmark items, one of them shorter than a window.
     passage = " ".join(f"p{i}" for i in range(20))
