@@ -11,14 +11,15 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Callable, Iterable
+import sys
+from collections.abc import Callable
 
 import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
 
 from lineloom.llm.words import map_texts
 from lineloom.sources.tables import read_table
@@ -29,8 +30,9 @@ from lineloom.sources.tables import read_table
 SPLIT_PATTERN = r""" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Encoded pre-tokens that a task remembers before it starts afresh.
-CACHE_SIZE = 250_000
+#: Memory for encoded pre-tokens that a task remembers before it starts afresh, and the longest
+#: one worth remembering. Text without blanks can be one pre-token, which hardly comes again.
+CACHE_BYTES, LONGEST_REMEMBERED = 24 << 20, 64
 #: Characters above which a text's pre-tokens are streamed instead of listed.
 LONG_TEXT = 1 << 20
 
@@ -87,6 +89,7 @@ class EncodedPieces(dict):
 
     def __init__(self, pieces: list[bytes], model: bytes):
         super().__init__()
+        self.size = 0
         self.ranks = {piece: struct.pack("<I", rank) for rank, piece in enumerate(pieces)}
         self.encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
 
@@ -97,9 +100,13 @@ class EncodedPieces(dict):
         if ids is None:
             numbers = self.encode(as_characters(data))
             ids = struct.pack(f"<{len(numbers)}I", *numbers)
-        if len(self) >= CACHE_SIZE:
-            self.clear()
-        self[token] = ids
+        if len(token) <= LONGEST_REMEMBERED:
+            # About 100 bytes are the table's own share of an entry.
+            self.size += sys.getsizeof(token) + sys.getsizeof(ids) + 100
+            if self.size > CACHE_BYTES:
+                self.clear()
+                self.size = 0
+            self[token] = ids
         return ids
 
 
@@ -112,29 +119,58 @@ def encode(docs: DataFrame, pieces: list[bytes], into: str = "ids", keep: list[s
     model = serialise_model(pieces)
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        encoded, pattern = EncodedPieces(pieces, model), regex.compile(SPLIT_PATTERN)
+        encoded = encoder(pieces, model)
+        return lambda texts: pa.array([encoded(t or "") for t in texts.to_pylist()], pa.binary())
 
-        def tokens(text: str) -> Iterable[str]:
-            return pattern.findall(text) if len(text) < LONG_TEXT else (m[0] for m in pattern.finditer(text))
+    return map_texts(docs, "text", into, BinaryType(), prepare, keep)
+
+
+def encoder(pieces: list[bytes], model: bytes) -> Callable[[str], bytes]:
+    """A function from a text to its token ids, for use within one task."""
+    encoded, pattern = EncodedPieces(pieces, model), regex.compile(SPLIT_PATTERN)
+
+    def encode_text(text: str) -> bytes:
+        tokens = pattern.findall(text) if len(text) < LONG_TEXT else (m[0] for m in pattern.finditer(text))
+        return b"".join(map(encoded.__getitem__, tokens))
+
+    return encode_text
+
+
+def decoded(ids: bytes, pieces: list[bytes]) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(pieces.__getitem__, memoryview(ids).cast("I")))
+
+
+def encode_and_verify(docs: DataFrame, pieces: list[bytes], into: str = "tokens") -> DataFrame:
+    """Add struct ``into`` with the ``ids`` of each text and ``is_exact``: whether they decode to it again.
+
+    Both come from one pass, so a task holds one vocabulary and no decoded column. NULL and
+    empty texts have no ids and are exact.
+    """
+    model = serialise_model(pieces)
+    result = StructType([StructField("ids", BinaryType()), StructField("is_exact", BooleanType())])
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        encoded = encoder(pieces, model)
 
         def work(texts: pa.Array) -> pa.Array:
-            return pa.array([b"".join(map(encoded.__getitem__, tokens(t or ""))) for t in texts.to_pylist()], pa.binary())
+            ids, exact = [], []
+            for text in texts:
+                text = text.as_py() or ""
+                ids.append(encoded(text))
+                exact.append(decoded(ids[-1], pieces) == text.encode())
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(exact, pa.bool_())], names=result.names)
 
         return work
 
-    return map_texts(docs, "text", into, BinaryType(), prepare, keep)
+    return map_texts(docs, "text", into, result, prepare)
 
 
 def decode(tokens: DataFrame, pieces: list[bytes], ids: str = "ids", into: str = "decoded", keep: list[str] | None = None) -> DataFrame:
     """Add the bytes that each row's token ids stand for; NULL ids give no bytes."""
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        def work(rows: pa.Array) -> pa.Array:
-            return pa.array(
-                [b"".join(map(pieces.__getitem__, memoryview(r or b"").cast("I"))) for r in rows.to_pylist()], pa.binary()
-            )
-
-        return work
+        return lambda rows: pa.array([decoded(r or b"", pieces) for r in rows.to_pylist()], pa.binary())
 
     return map_texts(tokens, ids, into, BinaryType(), prepare, keep)
 
