@@ -50,11 +50,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents with their token ids and whether these decode to the text again."""
-    pieces = tokens.default_ranks()
-    ids, decoded = free_name(docs, "ids"), free_name(docs, "decoded")
-    encoded = tokens.decode(tokens.encode(docs, pieces, ids), pieces, ids, decoded)
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumn(free_name(docs, "is_exact"), F.col(decoded) == text).drop(decoded)
+    found = free_name(docs, "tokens")
+    encoded = tokens.encode_and_verify(docs, tokens.default_ranks(), found)
+    return encoded.withColumns(
+        {free_name(docs, name): F.col(f"{found}.{name}") for name in ("ids", "is_exact")}
+    ).drop(found)
 
 
 STAGES = [
