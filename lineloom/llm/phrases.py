@@ -5,16 +5,16 @@ a sentence, padded where the piece ends. A ROLLUP over the columns of a window s
 counts of ever shorter beginnings, and each beginning is a phrase with all its occurrences.
 So no phrase length needs a pass of its own.
 
-Most windows are unique, but a frequent phrase holds only frequent words and pairs. Hashes of
-words and pairs are counted first, and a bit map of fixed size tells which may be frequent.
-Windows end before the first pair that is surely rare, which changes no frequent phrase's
-count and leaves few distinct windows to shuffle.
+Most windows are unique, but a frequent phrase holds only frequent words, pairs and triples.
+Their hashes are counted first, and a bit map of fixed size tells which may be frequent.
+Windows end before the first word that makes them surely rare, which changes no frequent
+phrase's count and leaves few distinct windows to shuffle.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -41,8 +41,8 @@ UNKNOWN_LANGUAGE = "und"
 FILTER_BITS, CHUNK_BITS = 26, 1 << 15
 # Windows turned into text at a time, which bounds a task's memory on long texts.
 _WINDOWS = 1 << 18
-# Parts in which a language's phrases are ranked before the best of each are ranked together.
-_RANKING_PARTS = 64
+# Parts that the phrases of one language are dealt into.
+PARTS = 64
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -66,7 +66,11 @@ class PhraseWords:
         self.joined = piece[1:] == piece[:-1]
         edges = self.words.rows[1:-1]
         self.joined[edges[(edges > 0) & (edges < len(self.words))] - 1] = False
-        self.pair_keys = mix(self.keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.keys[1:])
+
+    def longer_keys(self, keys: np.ndarray) -> np.ndarray:
+        """Keys of stretches that are one word longer than those of ``keys``."""
+        following = self.keys[len(self.keys) - len(keys) + 1 :]
+        return mix(keys[: len(following)] * np.uint64(0x9E3779B97F4A7C15) + following)
 
     def __len__(self) -> int:
         return len(self.words)
@@ -84,14 +88,14 @@ def _map_words(docs: DataFrame, schema: str, work) -> DataFrame:
     return narrow.mapInArrow(run, schema)
 
 
-def frequent_filter(docs: DataFrame, least: int) -> np.ndarray:
-    """Bits set for the keys of all words and pairs that occur at least ``least`` times.
+def frequent_bits(docs: DataFrame, least: int, keys_of: Callable[[PhraseWords], np.ndarray]) -> np.ndarray:
+    """A bit map of the keys that occur at least ``least`` times in all documents.
 
     Other keys may share a bit, so a set bit says "maybe" and a clear one "no".
     """
 
     def count(words: PhraseWords) -> Iterator[pa.RecordBatch]:
-        keys, n = np.unique(np.concatenate([words.keys, words.pair_keys[words.joined]]), return_counts=True)
+        keys, n = np.unique(keys_of(words), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
     counted = _map_words(docs, "key long, n long", count).groupBy("key").agg(F.sum("n").alias("n"))
@@ -112,23 +116,38 @@ def _maybe_frequent(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
+def maybe_frequent_stretches(words: PhraseWords, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each word, and each pair from it on, may be frequent, and the keys of all triples."""
+    pairs = words.longer_keys(words.keys)
+    one, two = _maybe_frequent(bits, words.keys), words.joined & _maybe_frequent(bits, pairs)
+    return one, two, words.longer_keys(pairs)
+
+
 def longest_windows(docs: DataFrame, least: int) -> DataFrame:
     """Counts of padded windows: ``lang``, ``window`` (words joined by a blank) and ``n``.
 
     A window has up to ``LONGEST`` words and ends before what is surely rare. Words that are
     themselves rare begin an empty window, so the counts of a language add up to its words.
     """
-    bits = frequent_filter(docs, least)
+    short = frequent_bits(docs, least, lambda w: np.concatenate([w.keys, w.longer_keys(w.keys)[w.joined]]))
+
+    def triples_of_pairs(words: PhraseWords) -> np.ndarray:
+        _, two, triples = maybe_frequent_stretches(words, short)
+        return triples[two[1:] & two[:-1]]
+
+    long = frequent_bits(docs, least, triples_of_pairs)
 
     def windows(words: PhraseWords) -> Iterator[pa.RecordBatch]:
         if not len(words):
             return
-        goes_on = np.append(words.joined & _maybe_frequent(bits, words.pair_keys), np.zeros(LONGEST, dtype=bool))
-        within = _maybe_frequent(bits, words.keys)
-        length = np.zeros(len(words), dtype=np.int64)
-        for k in range(LONGEST):
+        within, two, triples = maybe_frequent_stretches(words, short)
+        three = two[1:] & two[:-1] & _maybe_frequent(long, triples)
+        length = within.astype(np.int64)
+        for k in range(1, LONGEST):
+            # The next word joins if the last two or three words may be frequent.
+            goes_on = two if k == 1 else three[k - 2 :]
+            within = within & np.append(goes_on, np.zeros(len(words), dtype=bool))[: len(words)]
             length += within
-            within = within & goes_on[k : k + len(words)]
         # The words again in lower case, each followed by one blank: a window is a stretch of this text.
         found = words.words
         sizes = found.ends - found.starts
@@ -190,22 +209,25 @@ def collocations(
     empty table gives no rows.
     """
     counts = materialize(phrase_counts(docs, least))
-    phrases = counts.where("size >= 2").withColumnRenamed("f", "a")
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS)).cast("int")
+    phrases = counts.where("size >= 2").withColumnRenamed("f", "a").withColumn("part", part)
     cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut")).select(
         "*",
         F.expr("substring_index(phrase, ' ', cut)").alias("first"),
         F.expr("substring_index(phrase, ' ', cut - size)").alias("rest"),
     )
-    total = counts.where("size = 0").select("lang", F.col("f").alias("n"))
+    # A language may hold most phrases, so they are dealt into parts; each part gets the language's total.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    total = counts.where("size = 0").select("lang", F.col("f").alias("n"), parts)
     first = counts.select("lang", F.col("phrase").alias("first"), F.col("f").alias("l"))
     rest = counts.select("lang", F.col("phrase").alias("rest"), F.col("f").alias("r"))
     exact = lambda name: F.col(name).cast("decimal(38,0)")
     scored = (
         cuts.join(first, ["lang", "first"])
         .join(rest, ["lang", "rest"])
-        .join(total, "lang")
+        .join(total, ["lang", "part"])
         .withColumns({"chance": exact("l") * exact("r"), "met": exact("a") * exact("n") * 1000})
-        .groupBy("lang", "phrase", "a", "n")
+        .groupBy("lang", "part", "phrase", "a", "n")
         .agg(F.min(F.struct(F.expr("met div chance").alias("score"), "cut", "l", "r")).alias("best"))
     )
     # One word more is enough: what a still longer phrase absorbs, the phrase between them does too.
@@ -223,8 +245,8 @@ def collocations(
         F.col("longer").isNull() | (100 * F.col("longer") < absorbed_percent * F.col("a"))
     )
     order = [F.desc("best.score"), F.desc("a"), F.asc("phrase")]
-    part = F.pmod(F.xxhash64("phrase"), F.lit(_RANKING_PARTS))
-    best = left.withColumn("part", part).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
+    # The best of each part are ranked together, which are at most ``PARTS * top`` rows.
+    best = left.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     ranked = best.where(F.col("rank") <= top).withColumn("rank", rank.cast("long")).where(F.col("rank") <= top)
     return ranked.select("lang", "rank", "phrase", "a", "best.l", "best.r", "n", "best.score")
