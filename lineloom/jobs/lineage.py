@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineloom.operators.layers import waves
 from lineloom.operators.reachability import shortest_hops
-from lineloom.plans import catalog, graph
+from lineloom.plans import catalog, dependencies, graph
 from lineloom.plans import lineage as lin
 from lineloom.session import materialize, output_dir
 from lineloom.sources.messages import plan_messages
@@ -81,6 +82,11 @@ def column_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lin.column_lineage(_plans(spark, tables_dir))
 
 
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every input column behind each written column, through nested expressions."""
+    return dependencies.column_dependencies(_plans(spark, tables_dir, shared=False))
+
+
 def _lineage_outputs(spark: SparkSession, tables_dir: str, job: str, with_quarantine: bool) -> DataFrame:
     root = output_dir(spark, job)
     docs = read_table(spark, tables_dir, "plan_files")
@@ -125,6 +131,19 @@ def table_lineage_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lin.table_lineage_edges(_plans(spark, tables_dir, shared=False))
 
 
+def rebuild_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wave in which each output can be rebuilt, after the outputs it is made from.
+
+    Outputs that are made from each other share a group and its wave.
+    """
+    plans = materialize(_plans(spark, tables_dir, shared=False).select("plan_id", "output_source", "reads"))
+    outputs = plans.where("output_source IS NOT NULL").select(F.col("output_source").alias("node")).distinct()
+    links = lin.table_lineage_edges(plans).select(F.col("input_source").alias("src"), F.col("output_source").alias("dst"))
+    return waves(outputs, links).select(
+        F.col("node").alias("output_source"), "wave", F.col("group").alias("group_source"), "members"
+    )
+
+
 def transitive_table_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All upstream sources of every output source, across plans, with the fewest hops."""
     edges = lin.table_lineage_edges(_plans(spark, tables_dir, shared=False)).select(

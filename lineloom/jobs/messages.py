@@ -67,10 +67,11 @@ def event_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every plan run: succeeded, failed or unpaired, with the duration of its event."""
-    return _run_outcomes(_messages(spark, tables_dir))
+    return outcomes(_messages(spark, tables_dir))
 
 
-def _run_outcomes(msgs: DataFrame) -> DataFrame:
+def outcomes(msgs: DataFrame) -> DataFrame:
+    """``application_id, seq, plan_id, outcome, duration_ns`` of every plan message."""
     plans = dedup_messages(msgs).where(F.col("kind") == "plan").select("application_id", "seq", "plan_id")
     events = event_messages(msgs).select("application_id", "seq", "event_ok", "error", "duration_ns")
     decided = _paired(msgs).join(events, ["application_id", "seq"]).select(
@@ -145,7 +146,7 @@ def stale_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = _write_targets(msgs).select("application_id", "seq", "output_source", "received_at").where(
         F.col("output_source").isNotNull()
     )
-    runs = targets.join(_run_outcomes(msgs), ["application_id", "seq"])
+    runs = targets.join(outcomes(msgs), ["application_id", "seq"])
     order = F.struct("received_at", "application_id", "seq")
     latest = runs.groupBy("output_source").agg(
         F.max_by(F.struct("application_id", "seq", "plan_id", "outcome", "received_at"), order).alias("r")

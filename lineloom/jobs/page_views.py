@@ -135,3 +135,37 @@ def domain_views_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_view_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One copy of each identical page-view row."""
     return read_table(spark, tables_dir, "page_views").select(*VIEW_COLUMNS).distinct()
+
+
+def trending_pages(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """Per domain and day, the pages whose views rose most over the calendar day before.
+
+    Re-ingested copies count once and late rows count on their own day. Each day's views also
+    count as "before" on the next day, so one aggregation compares the days, gaps included.
+    Ties go to the page with more views, then to the first title by code point. The first day
+    of the table has no day to compare with.
+    """
+    table = read_table(spark, tables_dir, "page_views")
+    day = F.to_date("view_hour")
+    views = (
+        table.select(*VIEW_COLUMNS).where("domain_code IS NOT NULL").distinct()
+        .groupBy("domain_code", "page_title", day.alias("day"))
+        .agg(F.coalesce(F.sum("count_views"), F.lit(0)).alias("views"))
+    )
+    uses = F.inline(
+        F.array(
+            F.struct(F.col("day"), F.col("views"), F.lit(0).cast("bigint").alias("before")),
+            F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("bigint").alias("views"), F.col("views").alias("before")),
+        )
+    )
+    compared = (
+        views.select("domain_code", "page_title", uses)
+        .groupBy("domain_code", "page_title", "day")
+        .agg(F.sum("views").alias("views"), F.sum("before").alias("before"))
+        .withColumn("rise", F.col("views") - F.col("before"))
+        .where((F.col("rise") > 0) & (F.col("day") > table.agg(F.min(day)).scalar()))
+    )
+    # Spark keeps the first rows of each group per task before it shuffles them for the ranking.
+    best = Window.partitionBy("domain_code", "day").orderBy(F.desc("rise"), F.desc("views"), F.asc("page_title"))
+    ranked = compared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.select("domain_code", "day", "rank", "page_title", "views", "rise")
