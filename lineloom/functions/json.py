@@ -11,13 +11,14 @@ from __future__ import annotations
 def whole_document(text_sql: str) -> str:
     """SQL text for the variant of a text that is one JSON document and nothing else, else NULL.
 
-    The parser ignores what follows the first value. Inside a list that ends in a marker,
-    such a rest breaks the list or takes the marker's place.
+    The parser ignores what follows the first value. So the text is parsed once, as the first
+    element of a list that ends in a hash of the text: whatever else the text holds, its own hash
+    is not in it, and only a single document leaves the hash in second place.
     """
-    listed = f"try_parse_json(concat('[', {text_sql}, ',\"end\"]'))"
+    mark = f"cast(xxhash64({text_sql}) AS string)"
     return (
-        f"CASE WHEN size({as_array(listed)}) = 2 AND try_variant_get({listed}, '$[1]', 'string') = 'end' "
-        f"THEN try_variant_get({listed}, '$[0]', 'variant') END"
+        f"transform(array(try_parse_json(concat('[', {text_sql}, ',\"', {mark}, '\"]'))), listed -> "
+        f"IF(try_variant_get(listed, '$[1]', 'string') = {mark}, try_variant_get(listed, '$[0]', 'variant'), NULL))[0]"
     )
 
 

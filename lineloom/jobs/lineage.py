@@ -72,14 +72,14 @@ def upstream_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def projection_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source column of each output column of each reachable projection."""
-    return lin.projection_edges(_plans(spark, tables_dir)).select(
+    return lin.projection_edges(_plans(spark, tables_dir, shared=False)).select(
         "plan_id", "op_id", F.col("position").cast("int"), "out_attr", "src_attr"
     )
 
 
 def column_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input column and file behind each written column of every stored plan."""
-    return lin.column_lineage(_plans(spark, tables_dir))
+    return lin.column_lineage(_plans(spark, tables_dir, shared=False))
 
 
 def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def _lineage_outputs(spark: SparkSession, tables_dir: str, job: str, with_quaran
     # Parsed once for the plans and the quarantine, kept until both are written.
     parsed = parse_documents(docs).persist()
     try:
-        plans = materialize(plans_from_documents(docs, with_json=False, parsed=parsed))
+        plans = plans_from_documents(docs, with_json=False, parsed=parsed)
         lin.report_lines(lin.column_lineage(plans)).write.mode("overwrite").parquet(f"{root}/lineage")
         if with_quarantine:
             quarantine_parsed(parsed).write.mode("overwrite").parquet(f"{root}/quarantine")
@@ -118,12 +118,12 @@ def column_lineage_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lineage_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolved, computed and unresolved written columns per output target."""
-    return lin.lineage_status_summary(lin.column_lineage(_plans(spark, tables_dir)))
+    return lin.lineage_status_summary(lin.column_lineage(_plans(spark, tables_dir, shared=False)))
 
 
 def source_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plans, written columns and outputs traced back to each input file."""
-    return lin.source_impact(lin.column_lineage(_plans(spark, tables_dir)))
+    return lin.source_impact(lin.column_lineage(_plans(spark, tables_dir, shared=False)))
 
 
 def table_lineage_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ def transitive_table_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transitive_column_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every upstream file column behind each written column, across jobs."""
-    return _transitive_columns(_plans(spark, tables_dir))
+    return _transitive_columns(_plans(spark, tables_dir, shared=False))
 
 
 def column_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def column_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct written (output, column) pairs that depend on it, ``outputs``, the distinct
     output sources among them, and ``max_hops``, the longest of their shortest chains.
     """
-    reach = _transitive_columns(_plans(spark, tables_dir))
+    reach = _transitive_columns(_plans(spark, tables_dir, shared=False))
     return reach.groupBy("upstream_source", "upstream_column").agg(
         F.count(F.lit(1)).alias("written_columns"),
         F.count_distinct("output_source").alias("outputs"),
@@ -177,7 +177,7 @@ def column_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _transitive_columns(plans: DataFrame) -> DataFrame:
-    resolved = lin.column_lineage(plans).where(F.col("status") == "resolved")
+    resolved = materialize(lin.column_lineage(plans).where(F.col("status") == "resolved"))
     edges = resolved.where(
         F.col("input_source").isNotNull()
         & F.col("from_column").isNotNull()
@@ -261,7 +261,7 @@ def lineage_by_application(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     sent = plan_messages(read_table(spark, tables_dir, "listener_messages"))
     senders = sent.select("application_id", F.col("body_plan_id").alias("plan_id")).distinct()
-    plans = materialize(distinct_plans(typed_plans(sent).drop("plan_json")))
+    plans = distinct_plans(typed_plans(sent).drop("plan_json"))
 
     def n(status: str):
         return F.count(F.when(F.col("status") == status, 1)).alias(status)

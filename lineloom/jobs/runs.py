@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from lineloom.jobs.messages import outcomes
 from lineloom.operators.timeline import in_stretches, latest_before, running_count, running_min
-from lineloom.plans.catalog import written_ids
-from lineloom.plans.dependencies import name_sql, with_attribute_names
+from lineloom.plans.catalog import name_sql, with_lookups, written_ids
 from lineloom.session import materialize
 from lineloom.sources.messages import plan_messages
 from lineloom.sources.plan_documents import typed_plans
@@ -37,7 +36,7 @@ def recorded_runs(messages: DataFrame, with_columns: bool = False) -> DataFrame:
     plans = typed_plans(plan_messages(messages), keep=tuple(ORDER)).drop("plan_id", "plan_json")
     found = [F.coalesce("write_append", F.lit(False)).alias("appends"), F.expr(_READ_SOURCES).alias("sources")]
     if with_columns:
-        plans = with_attribute_names(written_ids(plans))
+        plans = with_lookups(written_ids(plans))
         names = f"array_distinct(filter(transform(coalesce(written, array()), w -> {name_sql('w')}), n -> n IS NOT NULL))"
         found.append(F.expr(names).alias("columns"))
     return materialize(plans.select(*ORDER, "output_source", *found).join(outcomes(messages), RUN))

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineloom.functions.json import whole_document
 from lineloom.functions.paths import archive_file_path, object_store_key, object_store_uri, sidecar_path
 from lineloom.functions.text import run_date_text, run_timestamp_text
 from lineloom.operators.pairing import pair_events
@@ -234,7 +235,7 @@ def sidecar_writes(messages: DataFrame, app_runs: DataFrame, dispatcher: str | N
         "seq",
         "received_at",
         F.to_json(
-            F.struct(F.col("plan").alias("executionPlan"), F.try_parse_json("body").alias("executionEvent"))
+            F.struct(F.col("plan").alias("executionPlan"), F.expr(whole_document("body")).alias("executionEvent"))
         ).alias("content"),
     ).where(F.col("path").isNotNull())
     bare = envelopes.select(

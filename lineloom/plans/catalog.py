@@ -69,3 +69,39 @@ def output_columns(plans: DataFrame) -> DataFrame:
     return written_ids(plans).select(
         "plan_id", F.posexplode("written").alias("position", "attr_id"), "output_source"
     )
+
+
+def with_lookups(plans: DataFrame) -> DataFrame:
+    """Add the catalogs as arrays of the plan's own row, for :func:`name_sql` and :func:`source_sql`.
+
+    Later listings and reads come first, so that the first match is the one that counts.
+    """
+    attributes = "reverse(coalesce(attributes, cast(array() AS array<struct<id:string,name:string>>)))"
+    reads = (
+        "reverse(flatten(transform(coalesce(reads, array()), r -> coalesce(transform(r.output, o -> "
+        "named_struct('id', o, 'source', get(r.inputSources, 0))), cast(array() AS array<struct<id:string,source:string>>)))))"
+    )
+    found = plans.withColumns({"listed": F.expr(attributes), "read_columns": F.expr(reads)})
+    return found.withColumns(
+        {
+            "listed_ids": F.col("listed.id"),
+            "listed_names": F.col("listed.name"),
+            "read_ids": F.col("read_columns.id"),
+            "read_sources": F.col("read_columns.source"),
+        }
+    ).drop("listed", "read_columns")
+
+
+def lookup_sql(values: str, keys: str, key: str) -> str:
+    """SQL for the entry of array ``values`` where ``keys`` first holds ``key``, else NULL."""
+    return f"get({values}, cast(array_position({keys}, {key}) AS int) - 1)"
+
+
+def name_sql(attr_id: str) -> str:
+    """SQL for the name of an attribute, as in :func:`attribute_catalog`."""
+    return lookup_sql("listed_names", "listed_ids", attr_id)
+
+
+def source_sql(attr_id: str) -> str:
+    """SQL for the input file of a column that is read, as in :func:`input_columns`."""
+    return lookup_sql("read_sources", "read_ids", attr_id)

@@ -11,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.plans.catalog import written_ids
+from lineloom.plans.catalog import name_sql, source_sql, with_lookups, written_ids
 from lineloom.plans.graph import with_reachable
-from lineloom.plans.lineage import _PAIRS_SQL, _PROJECTS_SQL
+from lineloom.plans.lineage import PAIRS_SQL, PROJECTS_SQL
 
 # Attributes and expressions are told apart by their first letter.
 _ATTRIBUTE, _EXPRESSION = "concat('a', {})", "concat('e', {})"
 _NONE = "cast(array() AS array<struct<from:string,to:string>>)"
 
 _PROJECTED = f"""
-flatten(transform({_PROJECTS_SQL}, p -> coalesce(transform({_PAIRS_SQL}, pair -> named_struct(
+flatten(transform({PROJECTS_SQL}, p -> coalesce(transform({PAIRS_SQL}, pair -> named_struct(
   'from', {_ATTRIBUTE.format("pair.`1`")},
   'to', coalesce({_ATTRIBUTE.format("pair.`0`.__attrId")}, {_EXPRESSION.format("pair.`0`.__exprId")}))), {_NONE})))
 """
@@ -46,17 +46,6 @@ aggregate(sequence(0, size(link_from)),
 """
 
 
-def with_attribute_names(plans: DataFrame) -> DataFrame:
-    """Add ``listed_ids`` and ``listed_names`` of the plan's attributes, last listing first."""
-    listed = F.reverse(F.coalesce("attributes", F.expr("cast(array() AS array<struct<id:string,name:string>>)")))
-    return plans.withColumns({"listed_ids": listed["id"], "listed_names": listed["name"]})
-
-
-def name_sql(attr_id: str) -> str:
-    """SQL for an attribute's name after :func:`with_attribute_names`; a later listing wins."""
-    return f"get(listed_names, cast(array_position(listed_ids, {attr_id}) AS int) - 1)"
-
-
 def column_dependencies(plans: DataFrame) -> DataFrame:
     """``plan_id, position, from_column, input_source, to_column, output_source``.
 
@@ -64,13 +53,9 @@ def column_dependencies(plans: DataFrame) -> DataFrame:
     without inputs, such as a literal or an aggregate's result, has one row with neither.
     """
     links = F.expr(f"array_sort(filter(array_distinct(concat({_PROJECTED}, {_COMPUTED})), l -> l.from IS NOT NULL AND l.to IS NOT NULL))")
-    reads = F.expr(
-        "reverse(flatten(transform(coalesce(reads, array()), r -> coalesce(transform(r.output, o -> "
-        "named_struct('id', o, 'source', get(r.inputSources, 0))), cast(array() AS array<struct<id:string,source:string>>)))))"
-    )
     walked = (
-        with_attribute_names(written_ids(with_reachable(plans)))
-        .withColumns({"links": links, "read_columns": reads})
+        with_lookups(written_ids(with_reachable(plans)))
+        .withColumn("links", links)
         .select(
             "plan_id",
             "output_source",
@@ -80,14 +65,13 @@ def column_dependencies(plans: DataFrame) -> DataFrame:
             F.col("links.from").alias("link_from"),
             F.reverse("links.from").alias("link_from_reversed"),
             F.col("links.to").alias("link_to"),
-            F.col("read_columns.id").alias("read_ids"),
-            F.col("read_columns.source").alias("read_sources"),
+            "read_ids",
+            "read_sources",
         )
     )
-    source = "get(read_sources, cast(array_position(read_ids, x) AS int) - 1)"
     inputs = (
         f"array_distinct(transform(filter({_CLOSURE}, x -> array_contains(read_ids, x)), "
-        f"x -> named_struct('from_column', {name_sql('x')}, 'input_source', {source})))"
+        f"x -> named_struct('from_column', {name_sql('x')}, 'input_source', {source_sql('x')})))"
     )
     columns = F.expr(f"transform(written, w -> named_struct('to_column', {name_sql('w')}, 'inputs', {inputs}))")
     return (

@@ -20,59 +20,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineloom.plans.catalog import attribute_catalog, expression_inputs, input_columns, output_columns
+from lineloom.plans.catalog import (
+    attribute_catalog,
+    lookup_sql,
+    name_sql,
+    output_columns,
+    source_sql,
+    with_lookups,
+    written_ids,
+)
 from lineloom.plans.graph import with_reachable
 
-_PROJECTS_SQL = (
+PROJECTS_SQL = (
     "transform(filter(reachable, s -> s.name = 'Project'), s -> named_struct("
     "'op_id', s.op_id, 'depth', s.depth, "
     "'op', get(filter(coalesce(other, array()), o -> o.id = s.op_id), 0)))"
 )
-_PAIRS_SQL = (
+PAIRS_SQL = (
     "arrays_zip(slice(p.op.params.projectList, 1, least(size(p.op.params.projectList), size(p.op.output))), "
     "slice(p.op.output, 1, least(size(p.op.params.projectList), size(p.op.output))))"
 )
 
 
-def projection_edges(plans: DataFrame, with_depth: bool = False) -> DataFrame:
+# Last direct attribute child of each function, later listings first.
+_EXPRESSION_INPUTS_SQL = """
+reverse(filter(transform(coalesce(functions, array()), f -> named_struct('id', f.id,
+  'attr', try_element_at(filter(f.childRefs, r -> r.__attrId IS NOT NULL), -1).__attrId)), x -> x.id IS NOT NULL AND x.attr IS NOT NULL))
+"""
+_EDGE_TYPE = "array<struct<out:string,depth:int,op_id:string,position:int,src:string>>"
+_EDGES_SQL = f"""
+flatten(transform({PROJECTS_SQL}, p -> coalesce(transform({PAIRS_SQL}, (pair, i) -> named_struct(
+  'out', pair.`1`, 'depth', p.depth, 'op_id', p.op_id, 'position', i,
+  'src', coalesce(pair.`0`.__attrId, {lookup_sql("computed.attr", "computed.id", "pair.`0`.__exprId")}))), cast(array() AS {_EDGE_TYPE}))))
+"""
+
+
+def with_edges(plans: DataFrame) -> DataFrame:
+    """Add ``edges``: what each output of each reachable ``Project`` comes from, in the plan's own row."""
+    return with_reachable(plans).withColumn("computed", F.expr(_EXPRESSION_INPUTS_SQL)).withColumn("edges", F.expr(_EDGES_SQL))
+
+
+def projection_edges(plans: DataFrame) -> DataFrame:
     """For each reachable ``Project``: ``plan_id, op_id, position, out_attr, src_attr``."""
-    projects = with_reachable(plans).select("plan_id", F.explode(F.expr(_PROJECTS_SQL)).alias("p"))
-    projects = projects.where(F.col("p.op.params.projectList").isNotNull())
-    pairs = projects.select(
-        "plan_id",
-        F.col("p.op_id").alias("op_id"),
-        F.col("p.depth").alias("depth"),
-        F.posexplode(F.expr(_PAIRS_SQL)).alias("position", "pair"),
-    ).select(
-        "plan_id",
-        "op_id",
-        "depth",
-        "position",
-        F.col("pair.1").alias("out_attr"),
-        F.col("pair.0.__attrId").alias("ref_attr"),
-        F.col("pair.0.__exprId").alias("ref_expr"),
-    )
-    exprs = expression_inputs(plans).withColumnRenamed("attr_id", "expr_attr")
-    edges = pairs.join(
-        exprs, (pairs.plan_id == exprs.plan_id) & (pairs.ref_expr == exprs.expr_id), "left"
-    ).select(
-        pairs.plan_id,
-        "op_id",
-        "depth",
-        "position",
-        "out_attr",
-        F.when(F.col("ref_attr").isNotNull(), F.col("ref_attr"))
-        .otherwise(F.col("expr_attr"))
-        .alias("src_attr"),
-    )
-    return edges if with_depth else edges.drop("depth")
+    edges = with_edges(plans).select("plan_id", F.inline("edges"))
+    return edges.select("plan_id", "op_id", "position", F.col("out").alias("out_attr"), F.col("src").alias("src_attr"))
 
 
-# Walk of one written column ``w`` over the plan's map ``next`` (out id -> struct(src)).
-_WALK_SQL = """
-aggregate(sequence(1, coalesce(cardinality(next), 0) + 1),
-  named_struct('cur', w.attr_id, 'seen', array(w.attr_id), 'done', false, 'computed', false),
-  (st, i) -> IF(st.done, st, transform(array(try_element_at(next, st.cur)), nx ->
+# Walk of one written id ``w``. The nearest edge that moves an id comes first in ``next``.
+_WALK_SQL = f"""
+aggregate(sequence(0, size(next_out)),
+  named_struct('cur', w, 'seen', array(w), 'done', false, 'computed', false),
+  (st, i) -> IF(st.done, st, transform(
+     array(IF(array_contains(next_out, st.cur), named_struct('src', {lookup_sql("next_src", "next_out", "st.cur")}), NULL)), nx ->
      CASE WHEN nx IS NULL
             THEN named_struct('cur', st.cur, 'seen', st.seen, 'done', true, 'computed', false)
           WHEN nx.src IS NULL
@@ -85,53 +84,41 @@ aggregate(sequence(1, coalesce(cardinality(next), 0) + 1),
 
 
 def column_lineage(plans: DataFrame) -> DataFrame:
-    """``plan_id, position, from_column, input_source, to_column, output_source, status``."""
-    edges = projection_edges(plans, with_depth=True)
-    moving = edges.where(F.col("out_attr").isNotNull() & ~F.col("src_attr").eqNullSafe(F.col("out_attr")))
-    best = moving.groupBy("plan_id", "out_attr").agg(
-        F.min_by("src_attr", F.struct("depth", "op_id", "position")).alias("src")
-    )
-    next_map = best.groupBy("plan_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("out_attr", F.struct(F.col("src").alias("src"))))).alias("next")
-    )
-    written = output_columns(plans)
-    grouped = written.groupBy("plan_id").agg(
-        F.collect_list(F.struct("position", "attr_id", "output_source")).alias("written")
-    )
-    walked = grouped.join(next_map, "plan_id", "left").select(
-        "plan_id",
-        F.explode(F.expr(f"transform(written, w -> named_struct('w', w, 'end', {_WALK_SQL}))")).alias("r"),
-    )
-    walks = walked.select(
+    """``plan_id, position, from_column, input_source, to_column, output_source, status``.
+
+    A plan holds all that its lineage needs, so every step works inside its row.
+    """
+    moving = F.expr("array_sort(filter(edges, e -> e.out IS NOT NULL AND NOT (e.src <=> e.out)))")
+    prepared = with_lookups(written_ids(with_edges(plans))).withColumn("next", moving).select(
         "plan_id",
-        F.col("r.w.position").alias("position"),
-        F.col("r.w.attr_id").alias("start_id"),
-        F.col("r.w.output_source").alias("output_source"),
-        F.col("r.end.cur").alias("final_id"),
-        F.col("r.end.computed").alias("computed"),
-    )
-    has_edge = edges.select("plan_id", F.col("out_attr").alias("start_id"), F.lit(True).alias("moved")).distinct()
-    names = attribute_catalog(plans)
-    sources = input_columns(plans)
-    to_name = names.select("plan_id", F.col("attr_id").alias("start_id"), F.col("attr_name").alias("to_column"))
-    from_name = names.select("plan_id", F.col("attr_id").alias("final_id"), F.col("attr_name").alias("final_name"))
-    final_src = sources.select("plan_id", F.col("attr_id").alias("final_id"), "input_source")
-    joined = (
-        walks.join(has_edge, ["plan_id", "start_id"], "left")
-        .join(to_name, ["plan_id", "start_id"], "left")
-        .join(from_name, ["plan_id", "final_id"], "left")
-        .join(final_src, ["plan_id", "final_id"], "left")
+        "output_source",
+        "written",
+        "listed_ids",
+        "listed_names",
+        "read_ids",
+        "read_sources",
+        F.col("next.out").alias("next_out"),
+        F.col("next.src").alias("next_src"),
+        F.expr("filter(edges.out, x -> x IS NOT NULL)").alias("moved"),
+    )
+    columns = F.expr(f"""
+    transform(transform(written, w -> named_struct('w', w, 'end', {_WALK_SQL})), r -> named_struct(
+      'to_column', {name_sql("r.w")}, 'computed', r.end.computed, 'moved', coalesce(array_contains(moved, r.w), false),
+      'final_name', {name_sql("r.end.cur")}, 'final_source', {source_sql("r.end.cur")}))
+    """)
+    rows = prepared.select("plan_id", "output_source", F.posexplode(columns).alias("position", "c")).select(
+        "plan_id", "output_source", "position", "c.*"
     )
     status = (
         F.when(F.col("computed"), F.lit("computed"))
-        .when(F.col("moved").isNotNull() & F.col("input_source").isNotNull(), F.lit("resolved"))
+        .when(F.col("moved") & F.col("final_source").isNotNull(), F.lit("resolved"))
         .otherwise(F.lit("unresolved"))
     )
-    return joined.select(
+    return rows.select(
         "plan_id",
         F.col("position").cast("int").alias("position"),
         F.when(~F.col("computed"), F.col("final_name")).alias("from_column"),
-        F.when(status == "resolved", F.col("input_source")).alias("input_source"),
+        F.when(status == "resolved", F.col("final_source")).alias("input_source"),
         "to_column",
         "output_source",
         status.alias("status"),

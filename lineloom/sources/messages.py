@@ -38,6 +38,12 @@ def plan_messages(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     )
 
 
+def unparsable_plans(messages: DataFrame) -> DataFrame:
+    """Plan messages whose body is not one JSON object with a string id, as they are."""
+    parsed = messages.where(F.col("kind") == "plan").withColumn("plan", F.expr(whole_document("body")))
+    return parsed.where("NOT " + is_string("try_variant_get(plan, '$.id')")).drop("plan")
+
+
 def event_messages(messages: DataFrame) -> DataFrame:
     """Distinct event messages with fields read from their body.
 

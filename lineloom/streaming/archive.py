@@ -1,10 +1,8 @@
 """Run envelopes written continuously as plan messages arrive.
 
 Redelivered messages are dropped by their (application, sequence number) key, which holds
-every key seen in the state store; with a ``watermark`` the keys are kept only until the
-event-time watermark passes them (copies share their ``received_at``), which bounds the
-state but drops anything arriving later than the watermark allows. Each micro-batch writes its envelopes as JSON grouped by run date, an index
-row per envelope, and the plan messages whose body is not a plan. Every output of a batch
+every key seen in the state store, so late messages are never lost. Each micro-batch writes
+its envelopes as JSON grouped by run date, an index row per envelope, and the plan messages whose body is not a plan. Every output of a batch
 lands in partitions named after the batch and replaces only those when the batch is replayed
 after a restart, so envelopes are neither lost nor repeated.
 """
@@ -15,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lineloom.functions.json import is_string
 from lineloom.operators.archive import envelope_lines, run_envelopes
+from lineloom.sources.messages import unparsable_plans
 
 INDEX_COLUMNS = [
     "application_id", "seq", "plan_id", "application", "timestamp", "run_date", "path", "fs_uri", "fs_path",
@@ -29,18 +27,10 @@ def start_archive_dispatch(
     root: str,
     checkpoint: str,
     dispatcher: str = "aws",
-    watermark: str | None = None,
     **trigger,
 ) -> StreamingQuery:
     """Write ``root/archive`` (envelopes), ``root/index`` and ``root/rejected``."""
-    if watermark:
-        fresh = (
-            messages.withColumn("event_time", F.col("received_at").cast("timestamp"))
-            .withWatermark("event_time", watermark)
-            .dropDuplicatesWithinWatermark(["application_id", "seq"])
-        )
-    else:
-        fresh = messages.dropDuplicates(["application_id", "seq"])
+    fresh = messages.dropDuplicates(["application_id", "seq"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         plans = batch.where(F.col("kind") == "plan").persist()
@@ -56,8 +46,7 @@ def start_archive_dispatch(
             )
             envelopes.select(*INDEX_COLUMNS).write.mode("overwrite").parquet(f"{root}/index/batch={batch_id}")
             envelopes.unpersist()
-            bad = plans.where(~F.expr(is_string("try_variant_get(try_parse_json(body), '$.id')")))
-            bad.write.mode("overwrite").parquet(f"{root}/rejected/batch={batch_id}")
+            unparsable_plans(plans).write.mode("overwrite").parquet(f"{root}/rejected/batch={batch_id}")
         finally:
             plans.unpersist()
 

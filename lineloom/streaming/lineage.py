@@ -2,7 +2,7 @@
 
 Each micro-batch computes the lineage of the plans it brought and writes it to its own
 folder of the table, replacing that folder if the batch is replayed after a restart. A plan
-sent twice gives the same rows twice, so the reader keeps one row per (plan, position).
+that is sent again replaces all its rows: the reader takes each plan's newest batch.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lineloom.plans.lineage import column_lineage
-from lineloom.session import materialize
-from lineloom.sources.messages import plan_messages
+from lineloom.sources.messages import plan_messages, unparsable_plans
 from lineloom.sources.plan_documents import distinct_plans, typed_plans
 
 
@@ -24,20 +23,25 @@ def batch_plans(messages: DataFrame) -> DataFrame:
 
 def lineage_of_messages(messages: DataFrame) -> DataFrame:
     """Column lineage of the plan messages in a (static) batch of messages."""
-    return column_lineage(materialize(batch_plans(messages)))
+    return column_lineage(batch_plans(messages))
 
 
 def start_lineage_table(messages: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Keep ``table`` current from the message stream."""
+    """Keep ``table`` current from the message stream.
+
+    Each batch writes ``lineage``, ``plans`` (the ids it brought, also of plans that write no
+    columns) and ``rejected`` (plan messages whose body is no plan), each in its own folder.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch's plans are read by several branches of the lineage; they are kept for
-        # the length of this write only.
-        plans = batch_plans(batch).persist()
+        kept = batch.persist()
         try:
-            column_lineage(plans).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+            plans = batch_plans(kept)
+            column_lineage(plans).write.mode("overwrite").parquet(f"{table}/lineage/batch={batch_id}")
+            plans.select("plan_id").write.mode("overwrite").parquet(f"{table}/plans/batch={batch_id}")
+            unparsable_plans(kept).write.mode("overwrite").parquet(f"{table}/rejected/batch={batch_id}")
         finally:
-            plans.unpersist()
+            kept.unpersist()
 
     return (
         messages.where(F.col("kind") == "plan")
@@ -49,5 +53,6 @@ def start_lineage_table(messages: DataFrame, table: str, checkpoint: str, **trig
 
 
 def read_lineage_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current lineage table: one row per (plan_id, position)."""
-    return spark.read.parquet(table).drop("batch").dropDuplicates(["plan_id", "position"])
+    """The current lineage: for each plan, the rows of the newest batch that brought it."""
+    newest = spark.read.parquet(f"{table}/plans").groupBy("plan_id").agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(f"{table}/lineage").join(newest, ["plan_id", "batch"], "left_semi").drop("batch")

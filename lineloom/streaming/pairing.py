@@ -1,113 +1,64 @@
 """Event pairing on the message stream.
 
-Messages of one application can arrive in any order. Each application's state keeps the
-pending plan, the next sequence number to apply and a buffer of messages that arrived
-early; a message is applied only when every lower sequence number has been applied
-(sequence numbers count up from ``first_seq`` without gaps), so the result does not depend
-on arrival order. Redeliveries of an applied sequence number are dropped.
-
-With a ``watermark`` the buffer also lets go of a message once the event-time watermark
-has passed it, skipping missing numbers; that bounds the state when gaps are possible but
-is only right if arrival is never later than the watermark allows.
+Messages of one application can arrive in any order, with gaps in their numbers, and more than
+once. Each micro-batch is added to a log. A new message can only change the events between the
+plan before it and the plan after it, so that stretch of its application is paired again by the
+batch operator, which spreads a busy application over many tasks. The reader takes the newest
+result of each event. Every output of a batch lies in its own folder and is replaced if the
+batch is replayed after a restart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-OUTPUT_SCHEMA = "application_id STRING, seq BIGINT, plan_id STRING, plan_seq BIGINT, status STRING"
-STATE_SCHEMA = (
-    "next_seq BIGINT, pending_plan STRING, pending_seq BIGINT, "
-    "buf_seq ARRAY<BIGINT>, buf_kind ARRAY<STRING>, buf_plan ARRAY<STRING>, buf_at ARRAY<BIGINT>"
-)
 
+from lineloom.operators.pairing import pair_events
 
-def _pair_step(first_seq: int, release_by_watermark: bool):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (app,) = key
-        if state.exists:
-            next_seq, pending, pending_seq, b_seq, b_kind, b_plan, b_at = state.get
-            buf = {int(s): (k, p, int(a)) for s, k, p, a in zip(b_seq, b_kind, b_plan, b_at)}
-        else:
-            next_seq, pending, pending_seq, buf = first_seq, None, None, {}
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for s, k, p, a in zip(pdf["seq"], pdf["kind"], pdf["plan_id"], pdf["at_ms"]):
-                    s = int(s)
-                    if s >= next_seq and s not in buf:
-                        buf[s] = (k, None if pd.isna(p) else p, int(a))
-        watermark_ms = state.getCurrentWatermarkMs() if release_by_watermark else -1
-        out = []
-        for s in sorted(buf):
-            kind, plan, at_ms = buf[s]
-            if s != next_seq and (not release_by_watermark or at_ms >= watermark_ms):
-                break
-            if kind == "plan":
-                pending, pending_seq = plan, s
-            elif kind == "event":
-                if plan is not None and plan == pending:
-                    out.append((app, s, plan, pending_seq, "paired"))
-                    pending, pending_seq = None, None
-                else:
-                    out.append((app, s, plan, None, "rejected"))
-            del buf[s]
-            next_seq = s + 1
-        keys = sorted(buf)
-        state.update(
-            (
-                next_seq,
-                pending,
-                pending_seq,
-                keys,
-                [buf[s][0] for s in keys],
-                [buf[s][1] for s in keys],
-                [buf[s][2] for s in keys],
-            )
-        )
-        if keys and release_by_watermark:
-            state.setTimeoutTimestamp(max(min(buf[s][2] for s in keys) + 1, watermark_ms + 1))
-        yield pd.DataFrame(out, columns=["application_id", "seq", "plan_id", "plan_seq", "status"]).astype(
-            {"seq": "int64", "plan_seq": "Int64"}
-        )
+MESSAGE = ["application_id", "seq", "kind", "plan_id"]
 
-    return step
 
+def touched_stretches(log: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Messages of ``log`` that decide the events which the ``fresh`` messages may change.
 
-def pair_event_stream(messages: DataFrame, watermark: str | None = None, first_seq: int = 1) -> DataFrame:
-    """Streaming pairing results, one row per event message once it is decided."""
-    src = messages.select(
-        "application_id",
-        "seq",
-        "kind",
-        "plan_id",
-        F.col("received_at").cast("timestamp").alias("event_time"),
-    )
-    timeout = GroupStateTimeout.NoTimeout
-    if watermark:
-        src = src.withWatermark("event_time", watermark)
-        timeout = GroupStateTimeout.EventTimeTimeout
-    src = src.withColumn("at_ms", F.unix_millis("event_time"))
-    return src.groupBy("application_id").applyInPandasWithState(
-        _pair_step(first_seq, bool(watermark)), OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout
+    Per application that is everything from the last plan before its first fresh message to the
+    first plan after its last one.
+    """
+    bounds = fresh.groupBy("application_id").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
+    near = log.join(bounds, "application_id")
+    is_plan = F.col("kind") == "plan"
+    ends = near.groupBy("application_id").agg(
+        F.max(F.when(is_plan & (F.col("seq") < F.col("low")), F.col("seq"))).alias("begin"),
+        F.min(F.when(is_plan & (F.col("seq") > F.col("high")), F.col("seq"))).alias("end"),
     )
+    inside = (F.col("begin").isNull() | (F.col("seq") >= F.col("begin"))) & (F.col("end").isNull() | (F.col("seq") < F.col("end")))
+    return log.join(ends, "application_id").where(inside).select(*MESSAGE)
+
 
+def start_event_pairing(messages: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep the pairing results under ``table`` current; read them with :func:`read_event_pairs`."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        here = f"{table}/messages/batch={batch_id}"
+        batch.select(*MESSAGE).where("application_id IS NOT NULL").distinct().write.mode("overwrite").parquet(here)
+        # After a restart the log may hold no later batch than this one.
+        log, fresh = spark.read.parquet(f"{table}/messages"), spark.read.parquet(here)
+        pairs = pair_events(touched_stretches(log, fresh))
+        pairs.write.mode("overwrite").parquet(f"{table}/pairs/batch={batch_id}")
 
-def start_event_pairing(
-    messages: DataFrame, table: str, checkpoint: str, watermark: str | None = None, **trigger
-) -> StreamingQuery:
-    """Append pairing results to the parquet table ``table``."""
     return (
-        pair_event_stream(messages, watermark)
-        .writeStream.format("parquet")
-        .option("path", table)
+        messages.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+def read_event_pairs(spark: SparkSession, table: str) -> DataFrame:
+    """The current result for every event: ``application_id, seq, plan_id, plan_seq, status``."""
+    newest = spark.read.parquet(f"{table}/pairs").groupBy("application_id", "seq").agg(
+        F.max_by(F.struct("plan_id", "plan_seq", "status"), "batch").alias("pair")
+    )
+    return newest.select("application_id", "seq", "pair.*")

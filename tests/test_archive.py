@@ -99,13 +99,14 @@ def test_quarantine_reasons(spark):
     # and plans followed by other text.
     docs = spark.createDataFrame(
         [("a", None), ("b", "  "), ("c", '{"id": "x",'), ("d", "<html>error</html>"), ("e", "[]"), ("f", '{"id": 5}'),
-         ("g", '{"executionPlan": {"id": "s"}}'), ("h", '{"id": "x"} rest'), ("i", '{"id": "x"}{"id": "y"}'), ("j", ""), ("k", '{"id": "x"}]')],
+         ("g", '{"executionPlan": {"id": "s"}}'), ("h", '{"id": "x"} rest'), ("i", '{"id": "x"}{"id": "y"}'), ("j", ""), ("k", '{"id": "x"}]'),
+         ("l", '{"id":"x"},"end"] rest'), ("m", '{"id": "x"}, 1')],
         "path string, body string",
     ).withColumn("modified_at", F.lit(None).cast("timestamp_ntz"))
     from lineloom.sources.plan_documents import quarantine
 
     got = {r.path: r.reason for r in quarantine(docs).collect()}
-    assert got == {"a": "missing", "j": "missing", "e": "no_plan", "f": "no_plan"} | dict.fromkeys("bcdhik", "not_json")
+    assert got == {"a": "missing", "j": "missing", "e": "no_plan", "f": "no_plan"} | dict.fromkeys("bcdhiklm", "not_json")
 
 
 def test_store_root_may_be_a_file_uri(spark, scratch):

@@ -1,12 +1,14 @@
 """Streaming jobs give the batch result whatever the arrival order, across a restart."""
 
 import datetime as dt
+import json
 import os
-
+import random
 
 from lineloom.operators.pairing import pair_events
 from lineloom.streaming import page_views as s_views
-from lineloom.streaming.pairing import start_event_pairing
+from lineloom.streaming.lineage import lineage_of_messages, read_lineage_table, start_lineage_table
+from lineloom.streaming.pairing import read_event_pairs, start_event_pairing
 
 MSG_SCHEMA = "application_id string, seq bigint, kind string, plan_id string, body string, received_at timestamp_ntz"
 
@@ -15,23 +17,39 @@ def land(spark, rows, schema, folder):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_pairing_stream_out_of_order_with_restart(spark, scratch):
-    t = dt.datetime(2026, 1, 1)
-    msgs = [
-        ("a", 1, "plan", "p1"), ("a", 2, "event", "p1"), ("a", 3, "event", "p1"), ("a", 4, "plan", "p2"),
-        ("a", 5, "event", "p2"), ("b", 1, "event", "p9"), ("b", 2, "plan", "p9"), ("b", 3, "event", "p9"),
-    ]
-    rows = [(a, s, k, p, "{}", t + dt.timedelta(seconds=s)) for a, s, k, p in msgs]
-    first = [rows[i] for i in (1, 4, 5)]  # arrive before lower numbers
-    second = [rows[i] for i in (0, 2, 3, 6, 7, 4)]  # the rest and a redelivery
+def test_pairing_stream_out_of_order_with_gaps_and_restart(spark, scratch):
+    t, pick = dt.datetime(2026, 1, 1), random.Random(4)
+    rows = []
+    # Made-up messages; numbers start anywhere and leave gaps.
+    for app, seq in (("a", 0), ("b", 5), ("c", 1)):
+        for _ in range(40):
+            seq += pick.choice([1, 1, 2, 6])
+            kind = pick.choice(["plan", "event", "event"])
+            rows.append((app, seq, kind, pick.choice(["p1", "p2", None] if kind == "event" else ["p1", "p2"]), "{}", t))
+    rows.append(("only event", 3, "event", "p1", "{}", t))
+    pick.shuffle(rows)
     landing, table, chk = (os.path.join(scratch, x) for x in ("landing", "table", "chk"))
     schema = spark.createDataFrame(rows, MSG_SCHEMA).schema
-    for batch in (first, second):
+    # The later landings redeliver some messages of the first.
+    for batch in (rows[:50], rows[40:90], rows[90:] + rows[:5]):
         land(spark, batch, MSG_SCHEMA, landing)
         start_event_pairing(spark.readStream.schema(schema).parquet(landing), table, chk).awaitTermination()
-    got = {tuple(r) for r in spark.read.parquet(table).collect()}
-    want = {tuple(r) for r in pair_events(spark.createDataFrame(rows, MSG_SCHEMA)).collect()}
-    assert got == want
+    got = sorted(map(str, read_event_pairs(spark, table).collect()))
+    assert got == sorted(map(str, pair_events(spark.createDataFrame(rows, MSG_SCHEMA)).collect()))
+
+
+def test_a_replayed_plan_replaces_all_its_lineage(spark, scratch):
+    plan = lambda *columns: json.dumps(
+        {"id": "p", "operations": {"write": {"outputSource": "out", "childIds": ["r"]}, "reads": [{"id": "r", "output": columns, "inputSources": ["in"]}]}}
+    )
+    t, table = dt.datetime(2026, 1, 1), os.path.join(scratch, "table")
+    # The second body is a made-up damaged one.
+    for seq, body in enumerate([plan("a", "b", "c"), '{"id": "p"},"end"] rest', plan("a")], 1):
+        land(spark, [("app", seq, "plan", "p", body, t)], MSG_SCHEMA, os.path.join(scratch, "landing"))
+        stream = spark.readStream.schema(spark.createDataFrame([], MSG_SCHEMA).schema).parquet(os.path.join(scratch, "landing"))
+        start_lineage_table(stream, table, os.path.join(scratch, "chk")).awaitTermination()
+    assert [r.position for r in read_lineage_table(spark, table).collect()] == [0]
+    assert [r.seq for r in spark.read.parquet(f"{table}/rejected").collect()] == [2]
 
 
 def test_rollup_counts_late_rows_once(spark, scratch):
@@ -49,11 +67,8 @@ def test_rollup_counts_late_rows_once(spark, scratch):
 
 
 def test_archive_and_lineage_streams_resume(spark, scratch):
-    import json
-
     from lineloom.operators.archive import run_envelopes
     from lineloom.streaming.archive import read_dispatch_index, start_archive_dispatch
-    from lineloom.streaming.lineage import lineage_of_messages, read_lineage_table, start_lineage_table
 
     here = os.path.dirname(__file__)
     with open(os.path.join(here, "data", "sample_plans.jsonl"), encoding="utf-8") as fh:
