@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.operators import archive as arc
-from lineloom.session import output_dir
+from lineloom.session import materialize, output_dir
 from lineloom.sources.messages import plan_messages
 from lineloom.sources.plan_documents import archive_elements, document_plans, parse_documents, quarantine
 from lineloom.sources.tables import read_table
@@ -128,11 +128,9 @@ def append_to_archive(spark: SparkSession, messages: DataFrame, app_runs: DataFr
     Files already in the folder are left untouched. Returns the whole archive read back with
     ``origin`` 'existing' or 'new'.
     """
-    before = (
-        spark.read.text(folder).select(F.col("_metadata.file_path").alias("file"), F.lit("existing").alias("origin"))
-        .distinct()
-        .checkpoint()
-    )
+    # Lists the files without reading them: no column of their content is asked for.
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    before = materialize(listed.select(F.col("_metadata.file_path").alias("file"), F.lit("existing").alias("origin")))
     arc.append_archive(arc.run_envelopes(messages, app_runs), folder)
     stored = arc.read_archive(spark, folder).join(before, "file", "left")
     return stored.select(

@@ -10,9 +10,10 @@ from __future__ import annotations
 import os
 import time
 import uuid
-from urllib.parse import urlparse
+from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -260,51 +261,45 @@ def last_writes(writes: DataFrame) -> DataFrame:
     return last.select("path", "w.*")
 
 
-def mounted_folder(root: str) -> str:
-    """Local folder of ``root``, a plain path or a ``file:`` URI.
-
-    Other schemes cannot be written with file I/O; mount the store and pass its folder.
-    """
-    if root.startswith("file:"):
-        path = urlparse(root).path
-        return path if path.startswith("/") else "/" + path
-    if "://" in root:
-        raise ValueError(f"sidecar files need a mounted folder, not {root}")
-    return os.path.abspath(root)
-
-
-def store_files(files: DataFrame, root: str) -> DataFrame:
+def store_files(files: DataFrame, root: str, open_root: Callable[[str], tuple[FileSystem, str]] | None = None) -> DataFrame:
     """Write each row's ``content`` to the file standing for its ``path`` under ``root``.
 
-    Runs on the executors, one file per row; rewriting a file gives the same content, so a
-    retried task is harmless. ``root`` must be a folder every executor mounts. Returns
-    ``path, written`` (false when the path cannot be placed under the root).
+    ``root`` is a folder that every executor mounts, or a URI of a store that pyarrow reaches
+    (``hdfs``, ``s3``, ``gs``, ``abfss``), with credentials from the executors' environment. Other
+    stores can be given as ``open_root``, a function from the root to a pyarrow file system and the
+    folder in it. Distinct paths go to distinct files: what a folder name can't hold is
+    percent-encoded, and ``%`` stands for an empty name, so ``s3://b/x`` is ``s3%3A/%/b/x``. Runs on the executors; writing a file again gives the
+    same content, so a retried task is harmless. Any file that cannot be written fails the job.
+    Returns ``path, file``.
     """
-    root = mounted_folder(root)
 
     # Everything the tasks run is defined here, so it travels with the task and executors
     # need no copy of this package.
-    def local_target(uri: str) -> str | None:
-        """File under ``root`` standing for storage URI ``uri`` (scheme as first folder)."""
-        scheme, sep, rest = uri.partition("://")
-        parts = [scheme] + rest.split("/") if sep else uri.split("/")
-        parts = [p for p in parts if p not in ("", ".")]
-        if not parts or ".." in parts:
-            return None
-        return os.path.join(root, *parts)
+    def open_uri(uri: str) -> tuple[FileSystem, str]:
+        scheme, separator, rest = uri.partition(":")
+        if not separator or len(scheme) < 2 or "/" in scheme:
+            return LocalFileSystem(), os.path.abspath(uri)
+        if scheme == "file":
+            return LocalFileSystem(), "/" + rest.lstrip("/")
+        return FileSystem.from_uri("s3:" + rest if scheme in ("s3a", "s3n") else uri)
+
+    def folder_name(part: str) -> str:
+        # An empty name and names of dots alone mean something else to a file system.
+        part = part.replace("%", "%25").replace(":", "%3A")
+        return part.replace(".", "%2E") if part.strip(".") == "" and part else part or "%"
 
     def write_batch(batches):
-        for pdf in batches:
-            done = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                target = local_target(path)
-                if target is None or content is None:
-                    done.append(False)
-                    continue
-                os.makedirs(os.path.dirname(target), exist_ok=True)
-                with open(target, "w", encoding="utf-8") as fh:
-                    fh.write(content)
-                done.append(True)
-            yield pd.DataFrame({"path": pdf["path"], "written": done})
-
-    return files.select("path", "content").mapInPandas(write_batch, "path STRING, written BOOLEAN")
+        store, base = (open_root or open_uri)(root)
+        for batch in batches:
+            written = []
+            for path, content in zip(*(batch.column(c).to_pylist() for c in ("path", "content"))):
+                if content is None:
+                    raise ValueError(f"no content for {path}")
+                target = "/".join([base.rstrip("/"), *map(folder_name, path.split("/"))])
+                store.create_dir(target.rpartition("/")[0], recursive=True)
+                with store.open_output_stream(target) as out:
+                    out.write(content.encode())
+                written.append(target)
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(written, pa.string())], names=["path", "file"])
+
+    return files.select("path", "content").mapInArrow(write_batch, "path STRING, file STRING")

@@ -19,12 +19,21 @@ TEXT_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether any field of the CSV files under ``path`` holds a line break.
+
+    Such a field is quoted, and its first line has an opening quote without a closing one: an odd
+    number of quotes. The test stops at the first such line.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1)).isEmpty()
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True) -> DataFrame:
     """Read a CSV folder.
 
@@ -32,8 +41,11 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     the values. With a ``schema`` and a header, each listed column is found by its header
     name, without regard to case, and cast to its type; without a header the columns are
     taken in order.
+
+    Spark can only split files between tasks if every record is one line. That is looked up
+    first, so large files are read by many tasks unless a field of theirs holds a line break.
     """
-    reader = spark.read.options(**TEXT_OPTIONS).option("header", str(header).lower())
+    reader = spark.read.options(**TEXT_OPTIONS).options(header=header, multiLine=spans_lines(spark, path))
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     struct = schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema

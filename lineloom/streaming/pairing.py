@@ -43,7 +43,6 @@ def start_event_pairing(messages: DataFrame, table: str, checkpoint: str, **trig
         spark = batch.sparkSession
         here = f"{table}/messages/batch={batch_id}"
         batch.select(*MESSAGE).where("application_id IS NOT NULL").distinct().write.mode("overwrite").parquet(here)
-        # After a restart the log may hold no later batch than this one.
         log, fresh = spark.read.parquet(f"{table}/messages"), spark.read.parquet(here)
         pairs = pair_events(touched_stretches(log, fresh))
         pairs.write.mode("overwrite").parquet(f"{table}/pairs/batch={batch_id}")

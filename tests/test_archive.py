@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lineloom.operators import archive as arc
@@ -88,7 +89,7 @@ def test_sidecars_last_write_wins(spark, scratch):
     assert sorted(r.seq for r in rejected.collect()) == [3, 6]
     root = os.path.join(scratch, "files")
     stored = arc.store_files(arc.last_writes(writes), root).collect()
-    assert all(r.written for r in stored)
+    assert len(stored) == len(final)
     with open(os.path.join(root, "out", "edge", "lineage.json"), encoding="utf-8") as fh:
         doc = json.load(fh)
     assert doc["executionPlan"]["id"] == "P4" and doc["executionEvent"]["planId"] == "P4"
@@ -109,11 +110,44 @@ def test_quarantine_reasons(spark):
     assert got == {"a": "missing", "j": "missing", "e": "no_plan", "f": "no_plan"} | dict.fromkeys("bcdhiklm", "not_json")
 
 
-def test_store_root_may_be_a_file_uri(spark, scratch):
+def test_every_path_gets_its_own_file(spark, scratch):
     root = "file:" + os.path.join(scratch, "store")
-    files = spark.createDataFrame([("s3://bucket/a/b.json", "{}")], "path string, content string")
-    assert [r.written for r in arc.store_files(files, root).collect()] == [True]
-    assert os.path.exists(os.path.join(scratch, "store", "s3", "bucket", "a", "b.json"))
+    paths = ["s3://b/a/x.json", "s3/b/a/x.json", "a/x.json", "a//x.json", "/a/x.json", "a/./x.json", "a/../x.json", "../x.json",
+             "s3%3A/b/a/x.json", "a/%/x.json", "a/%2E/x.json", "s3:/b/a/x.json", "é x.json", "...", "d/"]
+    stored = arc.store_files(spark.createDataFrame([(p, p) for p in paths], "path string, content string"), root).collect()
+    assert len({r.file for r in stored}) == len(paths)
+    for r in stored:
+        assert os.path.realpath(r.file).startswith(os.path.realpath(os.path.join(scratch, "store")))
+        with open(r.file, encoding="utf-8") as fh:
+            assert fh.read() == r.path
+
+
+def test_other_stores_and_missing_content(spark, scratch):
+    from pyarrow.fs import LocalFileSystem
+
+    # Stands in for a store that the test cannot reach.
+    def connect(root):
+        return LocalFileSystem(), os.path.join(scratch, root.replace("hdfs://", "cluster-"))
+
+    files = spark.createDataFrame([("a.json", "{}")], "path string, content string")
+    (row,) = arc.store_files(files, "hdfs://name/sidecars", connect).collect()
+    assert row.file == os.path.join(scratch, "cluster-name/sidecars/a.json") and os.path.exists(row.file)
+    with pytest.raises(Exception, match="no content for a.json"):
+        arc.store_files(files.withColumn("content", F.lit(None).cast("string")), scratch).collect()
+
+
+def test_appending_leaves_old_files_alone(spark, scratch):
+    from lineloom.jobs.archive import append_to_archive
+
+    at, folder = dt.datetime(2024, 3, 1), os.path.join(scratch, "archive")
+    apps = spark.createDataFrame([("a", "Job", None, at, None, "/x", "f", "aws")], APP_SCHEMA)
+    message = lambda seq, plan: spark.createDataFrame([("a", seq, "plan", plan, sample_bodies()[plan], at)], MSG_SCHEMA)
+    arc.write_archive(arc.run_envelopes(message(1, "P1"), apps), folder)
+    state = lambda: {(d, f, os.stat(os.path.join(d, f)).st_mtime_ns) for d, _, files in os.walk(folder) for f in files if f.endswith(".json")}
+    before = state()
+    found = append_to_archive(spark, message(2, "P2"), apps, folder).collect()
+    assert sorted((r.plan_id, r.origin) for r in found) == [("P1", "existing"), ("P2", "new")]
+    assert before < state()
 
 
 def test_paths_without_trailing_slash_and_object_store_schemes(spark):
