@@ -24,25 +24,28 @@ from lineloom.sources.tables import read_table
 #: Documents with fewer words, or a larger percentage of repeated ones, are never kept.
 LEAST_WORDS, MOST_REPEATED = 50, 50
 
-#: Rules as (measure, good up to, bad above); in between the rule abstains.
+#: Rules as (measure, good up to, bad above); in between the rule abstains. Several rules look at
+#: each kind of fault: whether they agree is what tells reliable rules from unreliable ones.
 RULES = {
     "word_length": ("word_chars / n_words", 9.0, 12.0),
     "symbols": ("n_symbols / n_words", 0.02, 0.1),
+    "symbol_runs": ("n_symbol_runs / n_words", 0.02, 0.1),
+    "other_characters": ("n_other / word_chars", 0.06, 0.1),
     "repeated_lines": ("n_dup_lines / n_lines", 0.1, 0.5),
     "repeated_words": ("n_repeat_words / n_words", 0.1, 0.5),
     "shouting": ("n_capitals / word_chars", 0.1, 0.4),
 }
 
-#: Largest share of good documents that a rule may object to. Without it, the most frequent way
-#: of being bad would define the bad documents, and rules for the others would count as wrong.
-MOST_WRONG = 0.005
+#: Shares of good and of bad documents that a rule objects to, before anything is known about it.
+FIRST_GUESS = {True: 0.02, False: 0.4}
 
 
 def text_statistics(docs: DataFrame, into: str = "statistics") -> DataFrame:
     """Add counts over each whole text as struct ``into``; a NULL text has no words.
 
     ``n_words`` and ``word_chars``: words (anything but ASCII white space) and the characters
-    in them; ``n_symbols``: characters of ``#*$%&|<>``; ``n_capitals``: capital letters;
+    in them; ``n_symbols``: characters of ``#*$%&|<>``; ``n_symbol_runs``: stretches of them;
+    ``n_other``: characters that are no letters, marks, digits or white space; ``n_capitals``: capital letters;
     ``n_lines`` and ``n_dup_lines``: lines with a word, and those equal to an earlier one;
     ``n_repeat_words``: words in sequences of three that occur more than once in the text.
     """
@@ -66,6 +69,8 @@ def text_statistics(docs: DataFrame, into: str = "statistics") -> DataFrame:
             long(n).alias("n_words"),
             long(F.char_length(F.array_join(words, ""))).alias("word_chars"),
             count(r"[^#*$%&|<>]+").alias("n_symbols"),
+            long(F.regexp_count(text, F.lit(r"[#*$%&|<>]+"))).alias("n_symbol_runs"),
+            count(r"[\p{L}\p{M}\p{N}\x20\x09-\x0D]+").alias("n_other"),
             count(r"\P{Lu}+").alias("n_capitals"),
             long(F.size(lines)).alias("n_lines"),
             long(F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
@@ -103,38 +108,29 @@ def votes(statistics: str = "statistics") -> dict[str, Column]:
 def estimate(patterns: list[Row], rounds: int = 100) -> tuple[float, dict[str, dict[str, float]]]:
     """Log-odds of a good document, before any vote and for each vote of each rule.
 
-    ``patterns`` are rows of one vote per rule and a ``count``. Documents are bad in different
-    ways, so a bad one passes most rules: the rules start out as objecting to one good document
-    in 500 and to one bad document in four. An abstention says nothing. Every count is smoothed
-    towards that start, so a rule that never votes, or a corpus without bad documents, leaves
-    finite odds.
+    ``patterns`` are rows of one vote per rule and a ``count``. Each round asks how likely the
+    documents of each pattern are good, and then how often each rule objects to good and to bad
+    ones. An abstention says nothing. Every count starts with a few documents that follow the
+    first guess, so a rule that never votes, or a corpus without bad documents, leaves finite odds.
     """
-    start = {True: 0.002, False: 0.25}
-    share, objects = 0.9, {rule: dict(start) for rule in RULES}
-    weight = 1 + 0.01 * sum(p["count"] for p in patterns)
+    share, objects = 0.9, {rule: dict(FIRST_GUESS) for rule in RULES}
 
     def chance(rule: str, good: bool, vote: str) -> float:
         return {"bad": objects[rule][good], "good": 1 - objects[rule][good], "none": 1.0}[vote]
 
     for _ in range(rounds):
         total = {True: 9.0, False: 1.0}
-        cast = {(rule, good): [weight * start[good], weight] for rule in RULES for good in start}
+        cast = {(rule, good): [10 * FIRST_GUESS[good], 10.0] for rule in RULES for good in FIRST_GUESS}
         for pattern in patterns:
             joint = {g: s * math.prod(chance(r, g, pattern[r]) for r in RULES) for g, s in ((True, share), (False, 1 - share))}
-            for good in start:
+            for good in FIRST_GUESS:
                 part = pattern["count"] * joint[good] / sum(joint.values())
                 total[good] += part
                 for rule in RULES:
                     cast[rule, good][0] += part * (pattern[rule] == "bad")
                     cast[rule, good][1] += part * (pattern[rule] != "none")
         share = total[True] / sum(total.values())
-        objects = {
-            rule: {
-                True: min(MOST_WRONG, cast[rule, True][0] / cast[rule, True][1]),
-                False: cast[rule, False][0] / cast[rule, False][1],
-            }
-            for rule in RULES
-        }
+        objects = {rule: {good: cast[rule, good][0] / cast[rule, good][1] for good in FIRST_GUESS} for rule in RULES}
     return math.log(share / (1 - share)), {
         rule: {vote: math.log(chance(rule, True, vote) / chance(rule, False, vote)) for vote in ("good", "bad", "none")}
         for rule in RULES

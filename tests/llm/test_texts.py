@@ -68,16 +68,33 @@ def test_statistics_of_texts(docs):
         s = got[i].statistics
         assert (s.n_words, s.word_chars) == (len(words), sum(map(len, words)))
         assert s.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
+        assert s.n_symbol_runs == len(re.findall(r"[#*$%&|<>]+", text))
+        assert s.n_other == len(regex.findall(r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]", text))
         assert (s.n_dup_lines, s.n_repeat_words) == (len(lines) - len(set(lines)), len(repeated))
 
 
-def test_rules_for_rare_faults_still_count():
-    good = {rule: "good" for rule in quality.RULES}
-    patterns = [good | {"count": 900}, good | {"symbols": "bad", "count": 20}, good | {"repeated_words": "bad", "count": 80}]
+def test_accuracies_of_rules_are_found_from_their_votes():
+    # Made-up votes of 20,000 documents, one in five bad. The last rule objects at random.
+    objects = {rule: (0.02, 0.6) for rule in quality.RULES} | {"word_length": (0.05, 0.9), "shouting": (0.3, 0.3)}
+    random = np.random.default_rng(8)
+    bad = random.random(20_000) < 0.2
+    cast = {r: np.where(random.random(len(bad)) < np.where(bad, of_bad, of_good), "bad", "good") for r, (of_good, of_bad) in objects.items()}
+    patterns = [dict(zip(cast, p)) | {"count": n} for p, n in Counter(zip(*cast.values())).items()]
     prior, odds = quality.estimate(patterns)
-    total = lambda p: prior + sum(odds[rule][p[rule]] for rule in quality.RULES)
-    assert total(patterns[0]) > 0 > max(total(patterns[1]), total(patterns[2]))
-    assert quality.estimate([])[0] > 0
+    assert prior == pytest.approx(np.log(4), abs=0.1)
+    for rule, (of_good, of_bad) in objects.items():
+        assert odds[rule]["bad"] == pytest.approx(np.log(of_good / of_bad), abs=0.2)
+        assert odds[rule]["good"] == pytest.approx(np.log((1 - of_good) / (1 - of_bad)), abs=0.2)
+    score = lambda *objecting: prior + sum(odds[r]["bad" if r in objecting else "good"] for r in odds)
+    # One unreliable objection rejects nothing, several reliable ones do.
+    assert score("shouting") > 0 and score("symbols") > 0 > score("word_length", "symbols", "symbol_runs", "repeated_words")
+
+
+def test_rules_that_never_vote_leave_finite_odds():
+    silent = {rule: "none" for rule in quality.RULES} | {"count": 1000}
+    for patterns in ([], [silent]):
+        prior, odds = quality.estimate(patterns)
+        assert prior > 0 and all(np.isfinite(x) for votes in odds.values() for x in votes.values())
 
 
 def test_personal_data_follows_the_patterns(docs):
