@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from lineloom.jobs import archive, lineage, messages, page_views, payroll
+from lineloom.jobs import archive, lineage, messages, page_views, payroll, runs
 from lineloom.session import build_session
 
-MODULES = (lineage, archive, messages, payroll, page_views)
+MODULES = (lineage, archive, messages, runs, payroll, page_views)
 
 
 def available_jobs() -> dict:

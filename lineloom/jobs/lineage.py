@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import string
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from lineloom.sources.plan_documents import read_plans as read_plan_documents
 from lineloom.sources.tables import read_table
 
 LINEAGE_COLUMNS = ["plan_id", "position", "from_column", "input_source", "to_column", "output_source", "status"]
+# Parts of column names that mark personal data.
+PERSONAL_WORDS = ("customer", "user", "account")
 
 
 def _plans(spark: SparkSession, tables_dir: str, shared: bool = True) -> DataFrame:
@@ -29,16 +34,25 @@ def _plans(spark: SparkSession, tables_dir: str, shared: bool = True) -> DataFra
 
 
 def read_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per stored plan with its target, sizes and the number of files holding it."""
-    plans, _ = read_plan_documents(read_table(spark, tables_dir, "plan_files"))
-    return plans.select(
+    """One row per stored plan with its target, sizes and the number of files holding it.
+
+    Writes ``plans``, each with its full JSON text, and ``rejected``, the documents without a
+    plan, with path and reason.
+    """
+    root = output_dir(spark, "read_plans")
+    plans, rejected = read_plan_documents(read_table(spark, tables_dir, "plan_files"))
+    kept = plans.select(
         "plan_id",
         "output_source",
         F.col("n_reads").cast("int").alias("reads"),
         F.col("n_operations").cast("int").alias("operations"),
         F.col("n_attributes").cast("int").alias("attributes"),
         "files",
+        "plan_json",
     )
+    kept.write.parquet(f"{root}/plans")
+    rejected.write.parquet(f"{root}/rejected")
+    return spark.read.parquet(f"{root}/plans").drop("plan_json")
 
 
 def attribute_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,6 +145,27 @@ def table_lineage_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lin.table_lineage_edges(_plans(spark, tables_dir, shared=False))
 
 
+def personal_data_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every written column made from personal data, computed columns and chains of jobs included.
+
+    An input column is personal if its name holds one of ``PERSONAL_WORDS``. ``hops`` is the
+    fewest written columns from there on, this one included.
+    """
+    behind = column_dependencies(spark, tables_dir).dropna(subset=["from_column", "input_source", "to_column", "output_source"])
+    links = materialize(
+        behind.select(
+            F.struct(F.col("input_source").alias("source"), F.col("from_column").alias("column")).alias("src"),
+            F.struct(F.col("output_source").alias("source"), F.col("to_column").alias("column")).alias("dst"),
+        ).distinct()
+    )
+    name = F.translate("src.column", string.ascii_uppercase, string.ascii_lowercase)
+    personal = reduce(lambda a, b: a | b, (F.contains(name, F.lit(word)) for word in PERSONAL_WORDS))
+    first = links.where(personal).select(F.col("dst").alias("node"), F.lit(1).alias("hops"))
+    return shortest_hops(links, first, label_cols=()).select(
+        F.col("node.source").alias("output_source"), F.col("node.column").alias("to_column"), F.col("hops").cast("int")
+    )
+
+
 def rebuild_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wave in which each output can be rebuilt, after the outputs it is made from.
 

@@ -14,6 +14,8 @@ VIEW_SCHEMA = "domain_code STRING, page_title STRING, count_views INT, total_res
 REPORT_SCHEMA = "count INT, domain STRING, d_code STRING"
 SIZE_THRESHOLD = 1000
 VIEW_THRESHOLD = 10
+# Pages listed per domain and day.
+TRENDING = 10
 
 # The report as SQL text over the views ``views`` and ``domain``.
 DOMAIN_REPORT_SQL = """
@@ -137,7 +139,7 @@ def page_view_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "page_views").select(*VIEW_COLUMNS).distinct()
 
 
-def trending_pages(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+def trending_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per domain and day, the pages whose views rose most over the calendar day before.
 
     Re-ingested copies count once and late rows count on their own day. Each day's views also
@@ -167,5 +169,5 @@ def trending_pages(spark: SparkSession, tables_dir: str, top: int = 10) -> DataF
     )
     # Spark keeps the first rows of each group per task before it shuffles them for the ranking.
     best = Window.partitionBy("domain_code", "day").orderBy(F.desc("rise"), F.desc("views"), F.asc("page_title"))
-    ranked = compared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    ranked = compared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= TRENDING)
     return ranked.select("domain_code", "day", "rank", "page_title", "views", "rise")

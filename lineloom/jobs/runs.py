@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.jobs.messages import outcomes
+from lineloom.operators.archive import commit_versioned, run_envelopes
 from lineloom.operators.timeline import in_stretches, latest_before, running_count, running_min
 from lineloom.plans.catalog import name_sql, with_lookups, written_ids
-from lineloom.session import materialize
+from lineloom.plans.dependencies import column_dependencies
+from lineloom.session import materialize, output_dir
 from lineloom.sources.messages import plan_messages
 from lineloom.sources.plan_documents import typed_plans
 from lineloom.sources.tables import read_table
@@ -156,3 +158,35 @@ def output_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     changes = F.array(*(F.struct(F.lit(change).alias("change"), items.alias("items")) for change, items in sides.items()))
     return both.select(*RUN, "output_source", F.inline(changes)).select(*RUN, "output_source", "change", F.explode("items").alias("item"))
+
+
+def data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All outputs with their columns, the input columns behind each, and who last wrote them and when.
+
+    The last run that succeeded describes its output. The catalogue is written as a table and
+    replaces the one before only once it is complete.
+    """
+    messages, apps = (read_table(spark, tables_dir, t) for t in ("listener_messages", "app_runs"))
+    root = output_dir(spark, "data_dictionary")
+    version = commit_versioned(spark, root, lambda folder: dictionary(messages, apps).write.parquet(folder))
+    return spark.read.parquet(f"{root}/data/{version}")
+
+
+def dictionary(messages: DataFrame, app_runs: DataFrame) -> DataFrame:
+    """The catalogue itself, one row per written column and distinct input column behind it."""
+    plans = materialize(typed_plans(plan_messages(messages), keep=tuple(ORDER)).drop("plan_id", "plan_json"))
+    succeeded = outcomes(messages).where("outcome = 'succeeded'").select(*RUN)
+    written = plans.where("output_source IS NOT NULL").select(*ORDER, "output_source").join(succeeded, RUN)
+    last = written.groupBy("output_source").agg(F.max(F.struct(*ORDER)).alias("run")).select("run.*")
+    labels = run_envelopes(messages, app_runs).select(*RUN, "application")
+    found = column_dependencies(plans.join(last.select(*RUN), RUN, "left_semi"), key=ORDER)
+    return found.join(labels, RUN).select(
+        "output_source",
+        "position",
+        F.col("to_column").alias("column_name"),
+        "from_column",
+        "input_source",
+        "application",
+        "application_id",
+        F.col("received_at").alias("written_at"),
+    )

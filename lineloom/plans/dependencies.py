@@ -8,6 +8,8 @@ inside the plan's own row over one sorted list of dependencies, without joins or
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +48,8 @@ aggregate(sequence(0, size(link_from)),
 """
 
 
-def column_dependencies(plans: DataFrame) -> DataFrame:
-    """``plan_id, position, from_column, input_source, to_column, output_source``.
+def column_dependencies(plans: DataFrame, key: Sequence[str] = ("plan_id",)) -> DataFrame:
+    """``key..., position, from_column, input_source, to_column, output_source``.
 
     One row per written column and distinct input column it is made from. Loops end. A column
     without inputs, such as a literal or an aggregate's result, has one row with neither.
@@ -57,7 +59,7 @@ def column_dependencies(plans: DataFrame) -> DataFrame:
         with_lookups(written_ids(with_reachable(plans)))
         .withColumn("links", links)
         .select(
-            "plan_id",
+            *key,
             "output_source",
             "written",
             "listed_ids",
@@ -75,7 +77,7 @@ def column_dependencies(plans: DataFrame) -> DataFrame:
     )
     columns = F.expr(f"transform(written, w -> named_struct('to_column', {name_sql('w')}, 'inputs', {inputs}))")
     return (
-        walked.select("plan_id", "output_source", F.posexplode(columns).alias("position", "column"))
-        .select("plan_id", "output_source", "position", "column.to_column", F.explode_outer("column.inputs").alias("input"))
-        .select("plan_id", F.col("position").cast("int"), "input.from_column", "input.input_source", "to_column", "output_source")
+        walked.select(*key, "output_source", F.posexplode(columns).alias("position", "column"))
+        .select(*key, "output_source", "position", "column.to_column", F.explode_outer("column.inputs").alias("input"))
+        .select(*key, F.col("position").cast("int"), "input.from_column", "input.input_source", "to_column", "output_source")
     )

@@ -71,3 +71,23 @@ def test_a_nested_sum_lists_all_its_columns(spark, tmp_path):
     }
     expected = {("p", 0, c, f, "t", "out") for c, f in (("a", "f1"), ("b", "f1"), ("c", "f2"))} | {("p", 1, None, None, "n", "out")}
     assert set(dependencies(spark, tmp_path, [plan])) == expected
+
+
+def test_personal_data_is_followed_through_jobs(spark, tmp_path):
+    # Made-up plans, each copying or combining columns of a file into the next one.
+    def job(name, source, target, columns):
+        ids = [f"i{k}" for k in range(len(columns))]
+        return {
+            "id": name,
+            "operations": {
+                "write": {"outputSource": target, "childIds": ["o"]},
+                "reads": [{"id": "r", "output": ids, "inputSources": [source]}],
+                "other": [{"id": "o", "name": "Project", "childIds": ["r"], "output": ["w"], "params": {"projectList": [{"__exprId": "e"}]}}],
+            },
+            "attributes": [{"id": i, "name": c} for i, c in zip(ids, columns)] + [{"id": "w", "name": target + "_out"}],
+            "expressions": {"functions": [{"id": "e", "childRefs": [{"__attrId": i} for i in ids]}]},
+        }
+
+    plans = [job("1", "raw", "x", ["CUSTOMER_id", "n"]), job("2", "x", "y", ["x_out"]), job("3", "y", "x", ["y_out"]), job("4", "raw", "z", ["n"])]
+    dependencies(spark, tmp_path, plans)
+    assert {tuple(r) for r in lineage.personal_data_trace(spark, str(tmp_path)).collect()} == {("x", "x_out", 1), ("y", "y_out", 2)}

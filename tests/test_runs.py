@@ -132,6 +132,26 @@ def test_output_changes(spark, case):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_data_dictionary(spark, case):
+    folder, ordered = case
+    schema = (
+        "application_id string, app_name string, program_name string, archive_folder string, sidecar_file string, dispatcher string"
+    )
+    apps = [("a", "A", "label", "/x", "f", "aws"), ("b", "B", " ", "/x", "f", "aws")]
+    spark.createDataFrame(apps, schema).write.mode("overwrite").parquet(f"{folder}/app_runs.parquet")
+    last, expected = {r["out"]: r for r in ordered if r["out"] and r["outcome"] == "succeeded"}, set()
+    for out, run in last.items():
+        plan = json.loads(run["body"])
+        names = {a["id"]: a["name"] for a in plan["attributes"]}
+        sources = {i: (r["inputSources"] or [None])[0] for r in plan["operations"]["reads"] for i in r["output"]}
+        app = run["id"][0]
+        for position, i in enumerate(plan["operations"]["other"][0]["output"]):
+            behind = (names.get(i), sources[i]) if i in sources else (None, None)
+            expected.add((out, position, names.get(i), *behind, {"a": "label"}.get(app, app), app, run["at"]))
+    found = runs.data_dictionary(spark, folder).collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
 def test_a_failure_spreads_until_an_overwrite(spark):
     # Made-up runs: fail, append, read and write elsewhere, overwrite, append.
     at = dt.datetime(2026, 1, 1)
