@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from lineloom.sources.tables import read_table
 
-#: Turns that are hashed and rendered together.
-PART_TURNS = 128
+#: Range of turn numbers that is hashed together, and most turns in one rendered text.
+PART_TURNS, TEXT_TURNS = 128, 1024
 
 #: How a turn begins and ends in the rendered text.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -85,21 +85,35 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.join(begun, ["a", "b", "n"], "left_anti").select("conv_id")
 
 
-def render(turns: DataFrame) -> DataFrame:
-    """One row per part of a conversation: its turns in order, each between its markers.
+def render(turns: DataFrame, most_turns: int = TEXT_TURNS) -> DataFrame:
+    """One text per conversation: its turns in order, each between its markers.
 
-    A marker that occurs inside a text is broken up, so no text can open or close a turn.
+    Only a conversation of more than ``most_turns`` turns comes in several rows, so that none has to
+    fit in memory whole; ``part`` counts them from 0 and ``n_parts`` is their number. How turns
+    are numbered makes no difference. A marker that occurs inside a text is broken up, so no text
+    can open or close a turn. An empty table gives no rows.
     """
+    counts = turns.groupBy("conv_id", "part").agg(F.count("*").alias("n"))
+    whole = Window.partitionBy("conv_id")
+    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    places = counts.select(
+        "conv_id", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.sum("n").over(whole).alias("total")
+    )
+    place = F.col("before") + F.row_number().over(Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")) - 1
     text = F.regexp_replace("text", r"<\|(im_start|im_end)\|>", "< |$1| >")
     line = F.concat(F.lit(TURN_START), F.col("role"), F.lit("\n"), text, F.lit(TURN_END + "\n"))
-    turn = F.struct("turn", "role", "text", line.alias("line"))
-    return turns.groupBy("conv_id", "part").agg(
-        F.count("*").alias("n_turns"),
-        F.array_join(F.transform(F.sort_array(F.collect_list(turn)), lambda t: t["line"]), "").alias("rendered"),
+    placed = turns.join(places, ["conv_id", "part"]).select("conv_id", "total", F.struct(place.alias("place"), line.alias("line")).alias("turn"))
+    return (
+        placed.groupBy("conv_id", F.floor(F.col("turn.place") / most_turns).alias("part"))
+        .agg(
+            F.ceil(F.max("total") / most_turns).alias("n_parts"),
+            F.count("*").alias("n_turns"),
+            F.array_join(F.transform(F.sort_array(F.collect_list("turn")), lambda t: t["line"]), "").alias("rendered"),
+        )
     )
 
 
 def rendered_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every maximal conversation of the log as training text, in parts of bounded length."""
+    """Every maximal conversation of the log as training text."""
     turns = clean_turns(read_table(spark, tables_dir, "conversations"))
     return render(turns.join(maximal_conversations(turns), "conv_id", "left_semi"))
