@@ -14,8 +14,9 @@ def join_on_hot_key(left: DataFrame, right: DataFrame, key: str, how: str = "inn
     It only splits a side that is shuffled for the join itself. The extra key, a function of
     the first, keeps a side from reusing the partitions of an aggregation before it.
     """
-    extra = F.xxhash64(key) % 1024
-    return left.withColumn("_part", extra).join(right.withColumn("_part", extra), [key, "_part"], how).drop("_part")
+    # Longer than the name of any column, so it clashes with none.
+    extra, part = F.xxhash64(key) % 1024, "_" * (1 + max(map(len, left.columns + right.columns)))
+    return left.withColumn(part, extra).join(right.withColumn(part, extra), [key, part], how).drop(part)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import io
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -113,18 +115,41 @@ def test_only_maximal_conversations_are_rendered(spark):
 
 
 def test_archives_read_back_what_was_written(spark):
-    # The first payload is made to look like record boundaries.
+    # The payloads of 1 and 7 are made to look like record boundaries; 2 and 8 are repeated rows.
     pages = [(1, "u", "é\r\n\r\nWARC/1.1\r\n" * 50), (2, None, "x" * 1001), (3, "a\nb", None), (4, "u", "x" * 1001), (5, "u", "")]
-    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    pages += [(6, "u", "y"), (7, "u", "\r\n"), (8, "u", "z"), (8, "u", "z"), (9, "u", "z"), (6, "u", "y2"), (None, "u", "y"), (None, None, None)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("refers_to", F.lit("clash"))
     folder = output_dir(spark, "archive_test")
     web_archive.write_archive(web_archive.with_originals(table), folder, 100)
-    chunks = web_archive.read_chunks(spark, folder)
-    assert chunks.agg(F.max(F.octet_length("payload"))).first()[0] <= 100
-    got = {r.page_id: r for r in web_archive.verify_records(chunks).collect()}
+    chunks = web_archive.read_chunks(spark, folder, 70)
+    assert chunks.agg(F.max(F.octet_length("payload"))).first()[0] <= 70
+    got = Counter((r.page_id, r.payload_bytes, r.payload_digest, r.refers_to, r.record_type) for r in web_archive.verify_records(chunks).collect())
+    expected = Counter()
     for page_id, _, html in pages:
         payload = (html or "").encode()
-        assert (got[page_id].payload_bytes, got[page_id].payload_digest) == (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
-    assert {i: r.refers_to for i, r in got.items()} == {1: None, 2: None, 3: None, 4: 2, 5: 3}
+        first = min(i for i, _, other in pages if i is not None and (other or "") == (html or ""))
+        original = None if page_id == first else first
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected[page_id, len(payload), digest, original, "revisit" if original else "response"] += 1
+    assert got == expected
+
+    lines = (line for r in spark.read.option("lineSep", web_archive.RECORD_END).text(folder).collect() for line in [r.value.encode()])
+    heads = [fields for fields, n, _ in web_archive.parse_records(io.BufferedReader(web_archive.Rejoined(lines))) if n == 0]
+    names = {h["warc-record-id"] for h in heads}
+    assert len(names) == len(heads)
+    responses = {h["warc-record-id"] for h in heads if h["warc-type"] == "response"}
+    revisits = [h for h in heads if h["warc-type"] == "revisit"]
+    assert all(h["warc-profile"] and h.get("warc-refers-to", min(responses)) in responses for h in revisits)
+    assert [h["x-page"] for h in revisits if "warc-refers-to" not in h] == ["9"]
+    continued = [h for h in heads if h["warc-type"] == "continuation"]
+    assert {h["warc-segment-origin-id"] for h in continued} < responses
+    assert len([h for h in continued if "warc-segment-total-length" in h]) == 2
+
+
+def test_an_empty_table_gives_an_empty_archive(spark):
+    folder = output_dir(spark, "archive_test")
+    web_archive.write_archive(web_archive.with_originals(spark.createDataFrame([], "page_id long, url string, html string")), folder)
+    assert web_archive.verify_records(web_archive.read_chunks(spark, folder)).isEmpty()
 
 
 def test_every_stage_takes_odd_documents(spark, tmp_path):
