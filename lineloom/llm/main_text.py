@@ -44,13 +44,31 @@ OTHER_PARTS = set(
     "dialog disqus footer form header menu modal nav navbar navigation newsletter notice popup promo related "
     "reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say where or how such a part stands, not what it is about.
+PLACES = set(
+    "area article bar block bottom box btn col column container content entry global group inner item items left links list "
+    "main middle outer page panel post posts primary right row secondary section site slot top unit wrap wrapper".split()
+)
 #: Words a class name may begin with to say that a page has such a part, not that it is one.
 MENTIONS = {"has", "no", "with", "without", "show", "hide"}
 
+#: Open elements that a start tag ends although nothing closes them, and those that it can't reach beyond.
+IMPLIED_ENDS = {
+    **dict.fromkeys(BLOCK_ELEMENTS, {"p"}),
+    "li": {"li", "p"},
+    **dict.fromkeys(["dt", "dd"], {"dt", "dd", "p"}),
+    **dict.fromkeys(["td", "th"], {"td", "th", "caption"}),
+    "tr": {"tr", "td", "th", "caption"},
+    **dict.fromkeys(["tbody", "thead", "tfoot"], {"tbody", "thead", "tfoot", "tr", "td", "th", "caption"}),
+}
+ENDS_STOP_AT = {"table", "ul", "ol", "dl", "button"}
+CELLS = {"td", "th", "caption"}
+
 # Words that a part known by name counts as having been seen with, before any page is read.
 _KNOWN = 10_000
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN_ELEMENTS})\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)"
+    rf"""|<({HIDDEN_ELEMENTS})(?=[\s/>])(?:[^<>"']|"[^"]*"|'[^']*')*+(?:(?<=/)>|(?<!/)>.*?(?:</\1\s*>|\Z))"""
     r"""|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^<>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
@@ -58,7 +76,11 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 
 def part_names(element: str, attributes: str) -> list[str]:
-    """The element's name and the words of its class, id and role that tell what part it is."""
+    """The element's name and those of its class, id and role that tell what part it is.
+
+    A name such as ``cookie-notice`` or ``ad-box`` counts as each of its words. One with any
+    other word, such as ``social-science``, is a name of its own.
+    """
     if element in ("html", "body"):
         return []
     names = [element]
@@ -66,7 +88,8 @@ def part_names(element: str, attributes: str) -> list[str]:
         for value in "".join(filter(None, match.groups())).lower().split():
             words = [w for w in re.split(r"[^a-z]+", value) if w]
             if words and words[0] not in MENTIONS:
-                names += ["." + w for w in words]
+                is_known = OTHER_PARTS.intersection(words) and set(words) <= OTHER_PARTS | PLACES
+                names += ["." + w for w in (words if is_known else ["-".join(words)])]
     return names
 
 
@@ -122,6 +145,20 @@ def page_runs(page: str, scores: PageScores) -> list[Run]:
         runs.append(Run(text, len(text.split()), names, part, score, tags, new_block))
         tags, new_block = 0, False
 
+    def close_implied(element: str) -> None:
+        ends = IMPLIED_ENDS.get(element, ())
+        if not any(opened[name] for name in ends):
+            return
+        last = len(stack)
+        for i in range(len(stack) - 1, 0, -1):
+            name = stack[i][0]
+            if name in ends:
+                last = i
+            elif name in ENDS_STOP_AT or name in CELLS:
+                break
+        opened.subtract(name for name, *_ in stack[last:])
+        del stack[last:]
+
     for match in _TOKEN.finditer(page):
         if match.start() > position:
             add(page[position : match.start()])
@@ -134,6 +171,8 @@ def page_runs(page: str, scores: PageScores) -> list[Run]:
         if element == "br":
             add(" ")
         new_block = new_block or element in BLOCK_ELEMENTS
+        if not closing:
+            close_implied(element)
         if closing:
             while opened[element]:
                 last = stack.pop()[0]
@@ -157,20 +196,31 @@ def page_runs(page: str, scores: PageScores) -> list[Run]:
     return runs
 
 
-def main_text(page: str, scores: PageScores) -> str:
-    """Blocks of the article joined by line breaks, white space within a block as one space."""
-    runs = page_runs(page, scores)
-    best, best_range, total, first = 0.0, (0, 0), 0.0, 0
+def best_region(runs: list[Run], scores: PageScores) -> slice:
+    """The contiguous runs with the highest sum of words and the tags between them; of equals the first.
+
+    Words of other parts weigh as one tag each, up to a limit, so that a long notice inside an
+    article does not split it.
+    """
+    best, region, total, first = 0.0, slice(0, 0), 0.0, 0
     for i, run in enumerate(runs):
         total += run.tags * scores.tag
         if total <= 0:
             total, first = 0.0, i
-        # Words of other parts weigh as one tag each, up to a limit, so that a long notice
-        # inside an article does not split it.
-        total += run.n_words * scores.word if run.score >= 0 else max(-5, -run.n_words) * abs(scores.tag)
+        total += run_score(run, scores)
         if total > best:
-            best, best_range = total, (first, i + 1)
-    chosen = {run.part for run in runs[slice(*best_range)] if run.score >= 0 and run.n_words}
+            best, region = total, slice(first, i + 1)
+    return region
+
+
+def run_score(run: Run, scores: PageScores) -> float:
+    return run.n_words * scores.word if run.score >= 0 else max(-5, -run.n_words) * abs(scores.tag)
+
+
+def main_text(page: str, scores: PageScores) -> str:
+    """Blocks of the article joined by line breaks, white space within a block as one space."""
+    runs = page_runs(page, scores)
+    chosen = {run.part for run in runs[best_region(runs, scores)] if run.score >= 0 and run.n_words}
     blocks: list[list[str]] = [[]]
     for run in runs:
         if run.new_block:
@@ -218,16 +268,27 @@ def learn(pages: Iterable[str]) -> PageScores:
 
 
 def fit(pages: DataFrame, n_pages: int = SAMPLE_PAGES) -> PageScores:
-    """Learn from at most ``n_pages`` labelled pages, drawn by the hash of their content."""
-    labelled = pages.select("html").where(
+    """Learn from at most ``n_pages`` different labelled pages, drawn by the hash of their content.
+
+    Hashes are drawn first, so only the drawn pages are gathered, each once however often it
+    repeats. Without labelled pages the scores are those of ``PageScores()``.
+    """
+    labelled = pages.select("html", F.xxhash64("html").alias("hash")).where(
         F.col("html").rlike("(?i)<(article|main)[ >]") & (F.octet_length("html") <= SAMPLE_PAGE_BYTES)
     )
-    drawn = labelled.orderBy(F.xxhash64("html"), "html").limit(n_pages)
-    return learn(row.html for row in drawn.collect())
+    drawn = [row.hash for row in labelled.select("hash").distinct().orderBy("hash").limit(n_pages).collect()]
+    if not drawn:
+        return PageScores()
+    found = labelled.where(F.col("hash").isin(drawn)).groupBy("hash").agg(F.min("html").alias("html"))
+    return learn(row.html for row in found.orderBy("hash").collect())
 
 
 def extract(pages: DataFrame, scores: PageScores, into: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add the main text of each page's whole ``html``; a NULL page or one without text gives ''."""
+    """Add the main text of each page's whole ``html``; a NULL page or one without text gives ''.
+
+    Every row gets its own text, repeated ones too. ``keep`` names the columns to return
+    (default: all); ``into`` must not be among them.
+    """
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
         return lambda pages: pa.array([main_text(page or "", scores) for page in pages.to_pylist()], pa.string())

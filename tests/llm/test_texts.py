@@ -180,5 +180,42 @@ def test_main_text_without_the_other_parts():
     assert [main_text.main_text(p, scores) for p in ("", "plain", "<p></p>")] == ["", "plain", ""]
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<p>One<svg width='1'/><p>two", "One\ntwo"),
+        ("<p>One<svg><title>x</title></svg> two", "One two"),
+        ("<object-view><p>One</p></object-view><style-guide>two</style-guide>", "One\ntwo"),
+        ('<p class="ad">Buy now<p>Article text', "Article text"),
+        ("<ul><li class=ad>Buy now<li>One<ul><li>two</ul><li>three</ul>", "One\ntwo\nthree"),
+        ("<table><tr><td class=menu>Home<td>One two<tr><td class=menu>Top</table>", "One two"),
+        ('<p class="social-science">One<p class="cookie-notice">two', "One"),
+    ],
+)
+def test_main_text_of_valid_but_unusual_pages(page, text):
+    assert main_text.main_text(page, main_text.PageScores()) == text
+
+
+def test_the_best_region_against_all_regions():
+    # Random made-up pages.
+    random, scores = np.random.default_rng(6), main_text.PageScores(word=1.5, tag=-2.0)
+    pieces = ["word ", "two words ", "<b>", "</b>", "<p>", "<div>", "</div>", "<div class=ad>", "<br>", "many more words here "]
+    for _ in range(300):
+        runs = main_text.page_runs("".join(random.choice(pieces, 25)), scores)
+        total = lambda a, b: sum(main_text.run_score(r, scores) for r in runs[a:b]) + scores.tag * sum(r.tags for r in runs[a + 1 : b])
+        best = max((total(a, b) for a in range(len(runs)) for b in range(a + 1, len(runs) + 1)), default=0)
+        region = main_text.best_region(runs, scores)
+        assert total(region.start, region.stop) == pytest.approx(max(best, 0))
+
+
+def test_scores_are_learnt_from_different_pages(spark):
+    # Made-up pages, one of them repeated often.
+    page = "<body><div class=teaser>{0} more to read here</div><article><p>{0} long text of the article</article>"
+    rows = [(page.format(f"w{i}"),) for i in [*range(20), *[0] * 200]] + [(None,), ("",)]
+    scores = main_text.fit(spark.createDataFrame(rows, "html string"), 10)
+    assert scores.parts[".teaser"] < 0 < scores.parts["article"]
+    assert main_text.fit(spark.createDataFrame([], "html string")) == main_text.PageScores()
+
+
 def test_split_pattern_order_does_not_matter():
     assert regex.findall(tokens.SPLIT_PATTERN, "it's 'tis don't 's") == ["it", "'s", " '", "tis", " don", "'t", " '", "s"]
