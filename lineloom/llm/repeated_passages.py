@@ -24,8 +24,8 @@ from lineloom.sources.tables import read_table
 WINDOW = 13
 #: The longest block that every window contains whole: 2 * BLOCK - 1 <= WINDOW.
 BLOCK = (WINDOW + 1) // 2
-#: Bytes of text in a part, and the least number of hashes worth a list of their own.
-PART_BYTES, LIST_LENGTH = 4 << 20, 2000
+#: Bytes of text in a part.
+PART_BYTES = 4 << 20
 
 #: Anchor hashes keep 48 bits; chance matches are sorted out by the complete windows.
 _ANCHOR_SHIFT = np.uint64(16)
@@ -44,11 +44,11 @@ def unpack(data: bytes) -> np.ndarray:
 
 def _lists(part: int, values: np.ndarray, n_ranges: int, bits: int, **more: np.ndarray) -> pa.Table:
     """Ascending ``values`` cut into equal ranges, one row each, with arrays of equal length beside them."""
-    bounds = np.searchsorted(values, [np.uint64((k << bits) // n_ranges) for k in range(1, n_ranges)])
-    edges = [0, *bounds.tolist(), len(values)]
-    full = [k for k in range(n_ranges) if edges[k] < edges[k + 1]]
-    cut = lambda array, write: pa.array([write(array[edges[k] : edges[k + 1]]) for k in full], pa.binary())
-    columns = {"range": pa.array(full, pa.int64()), "part": pa.array([part] * len(full), pa.int64()), "hashes": cut(values, pack)}
+    ranges = ((values >> np.uint64(bits - 32)) * np.uint64(n_ranges) >> np.uint64(32)).astype(np.int64)
+    full, starts = np.unique(ranges, return_index=True)
+    edges = [*starts.tolist(), len(values)]
+    cut = lambda array, write: pa.array([write(array[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())
+    columns = {"range": pa.array(full), "part": pa.array([part] * len(full), pa.int64()), "hashes": cut(values, pack)}
     return pa.table(columns | {name: cut(array, lambda a: a.tobytes()) for name, array in more.items()})
 
 
@@ -89,13 +89,14 @@ def remove_repeated_passages(docs: DataFrame, part_bytes: int = PART_BYTES) -> D
     A word goes if it lies in 13 words in a row that also stand in a document with a smaller
     id. Windows are judged on the input, not on what is left, so the first document of each
     passage keeps it. Words are cut at ASCII white space and compared exactly. NULL and empty
-    texts have no words. Rows with one id are compared with other ids only; rows without an id
+    texts have no words, and an empty table gives no rows. Other columns are left out. Rows with one id are compared with other ids only; rows without an id
     count as one document before all others.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
     n_parts = max(1, -(-(size or 0) // part_bytes))
-    n_ranges = max(1, min(n_parts, part_bytes // 6 // LIST_LENGTH))
+    # As many ranges as parts: what one task gets stays the same however large the corpus is.
+    n_ranges = n_parts
     # Ids in a row are spread by their hash; rows of one id meet in one part.
     docs = docs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)))
 

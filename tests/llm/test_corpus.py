@@ -100,6 +100,25 @@ def test_repeated_passages_against_a_plain_search(spark):
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in got} == expected
 
 
+def test_ranges_of_hashes_do_not_grow_with_the_corpus():
+    values = np.sort(np.random.default_rng(7).integers(0, 1 << 48, 20_000, dtype=np.uint64))
+    for n_ranges in (1, 100, 5000):
+        lists = repeated_passages._lists(3, values, n_ranges, 48)
+        found = [repeated_passages.unpack(x) for x in lists["hashes"].to_pylist()]
+        assert np.concatenate(found).tolist() == values.tolist()
+        assert max(map(len, found)) <= 20_000 / n_ranges * 1.3 + 15
+    assert repeated_passages._lists(3, values[:0], 10, 48).num_rows == 0
+
+
+def test_repeated_passages_of_odd_tables(spark):
+    # Made-up texts: a very long one, repeated rows and a column whose name the work also uses.
+    long = " ".join(f"w{i}" for i in range(200_000))
+    docs = spark.createDataFrame([(1, long, 5), (2, long, 5), (2, long, 5)], "doc_id long, text string, part int")
+    got = repeated_passages.remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed").collect()
+    assert sorted(map(tuple, got)) == [(1, 200_000, 0), (2, 200_000, 200_000), (2, 200_000, 200_000)]
+    assert repeated_passages.remove_repeated_passages(docs.limit(0)).isEmpty()
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Made-up chat turns: 2 is a snapshot of 1, 3 repeats 1, 4 ends differently.
     turns = [(c, t, "user", text) for c, texts in {1: "abc", 2: "ab", 3: "abc", 4: "abd"}.items() for t, text in enumerate(texts)]
