@@ -4,11 +4,15 @@ A window is 13 consecutive words of a benchmark item (a shorter item is one wind
 5-word sequences in each window only the one with the smallest hash is kept as its
 fingerprint. Equal windows have equal fingerprints, so every shared window shows up as a
 shared fingerprint; those hits are then extended to whole windows and compared in full.
+
+The index of a benchmark of bounded size travels to the documents. Windows of a larger one stay
+a table: documents only get a bit map of its fingerprints, and the windows that pass it are
+joined with that table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from lineloom.llm.components import join_on_hot_key
 from lineloom.llm.words import (
     ASCII_PUNCTUATION,
     Words,
@@ -25,14 +30,20 @@ from lineloom.llm.words import (
     free_name,
     map_texts,
     sequence_hashes,
+    slices,
 )
+from lineloom.session import materialize
 from lineloom.sources.tables import read_table
 
 WINDOW = 13
 GRAM = 5
-#: Benchmark text sent to the executors at once; a larger benchmark goes in several blocks.
+#: The largest benchmark whose index is sent to the executors.
 BLOCK_BYTES = 16 << 20
+#: Bits of the map of fingerprints that stands for a larger one (16 MB), and of one row of it.
+MAP_BITS, ROW_BITS = 27, 1 << 15
 
+CANDIDATE = StructType([StructField("start", IntegerType()), StructField("length", IntegerType()), StructField("hash", LongType())])
+CANDIDATES = StructType([StructField("n_words", LongType()), StructField("windows", ArrayType(CANDIDATE))])
 RESULT = StructType(
     [
         StructField("n_words", LongType()),
@@ -82,21 +93,28 @@ def _positions(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-def index_items(items: pa.Table, window: int = WINDOW) -> list[Windows]:
-    """Index the windows of items (``item_id`` as text, ``text``), one entry per window length."""
-    splitter = WordSplitter(ASCII_PUNCTUATION, fold_case=True)
-    words = splitter.split(pa.concat_arrays(items["text"].chunks) if items.num_rows else pa.array([], pa.string()))
+def item_windows(texts: pa.Array, window: int = WINDOW) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per window length of some items: the item, hash and fingerprint of each window.
+
+    An item shorter than a full window counts only as a whole, and is its own fingerprint.
+    """
+    words = WordSplitter(ASCII_PUNCTUATION, fold_case=True).split(texts)
     counts, row_of = words.counts, words.row_of()
-    index = []
     for length in sorted({min(int(c), window) for c in counts if c}):
         hashes, inside = sequence_hashes(words, length)
         own = row_of[: len(hashes)]
-        # An item shorter than a full window counts only as a whole.
-        inside &= (counts[own] == length) if length < window else True
-        starts = np.flatnonzero(inside)
-        pairs = np.unique(np.rec.fromarrays([hashes[starts], own[starts]], names="hash,item"))
+        starts = np.flatnonzero(inside & (counts[own] == length) if length < window else inside)
+        prints = fingerprints(words, length) if length == window else hashes
+        yield length, own[starts], hashes[starts], prints[starts]
+
+
+def index_items(items: pa.Table, window: int = WINDOW) -> list[Windows]:
+    """Index the windows of items (``item_id`` as text, ``text``), one entry per window length."""
+    index = []
+    for length, own, hashes, prints in item_windows(pa.concat_arrays(items["text"].chunks) if items.num_rows else pa.array([], pa.string()), window):
+        pairs = np.unique(np.rec.fromarrays([hashes, own], names="hash,item"))
         distinct, first = np.unique(pairs["hash"], return_index=True)
-        prints = np.unique(fingerprints(words, length)[starts]) if length == window else np.empty(0, np.uint64)
+        prints = np.unique(prints) if length == window else np.empty(0, np.uint64)
         index.append(Windows(length, distinct, np.append(first, len(pairs)), pairs["item"], prints))
     return index
 
@@ -128,12 +146,81 @@ def _probe(index: list[Windows], ids: np.ndarray) -> Callable[[], Callable[[pa.A
     return prepare
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items in blocks of about ``block_bytes``, measured first, one at a time."""
-    size = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    n = -(-size // block_bytes)
-    for k in range(n):
-        yield items.where(F.pmod(F.xxhash64("item_id"), F.lit(n)) == k).toArrow()
+def _window_table(items: DataFrame) -> DataFrame:
+    """``length, hash, print, item_id`` of every different window of each item."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            for length, own, hashes, prints in item_windows(part.column("text")):
+                columns = [pa.array(np.full(len(own), length, np.int32)), *(pa.array(x.view(np.int64)) for x in (hashes, prints))]
+                yield pa.RecordBatch.from_arrays([*columns, part.column("item_id").take(pa.array(own))], names=["length", "hash", "print", "item_id"])
+
+    return items.mapInArrow(run, "length int, hash long, print long, item_id string").distinct()
+
+
+def _bit_map(windows: DataFrame) -> np.ndarray:
+    """A map with the bits of all fingerprints set. Others may share a bit, so it says "maybe" or "no"."""
+    place = F.shiftrightunsigned("print", 64 - MAP_BITS)
+    rows = windows.groupBy(F.floor(place / ROW_BITS).alias("row")).agg(F.bitmap_construct_agg(place % ROW_BITS).alias("bits"))
+    bits = np.zeros(((1 << MAP_BITS) // ROW_BITS, ROW_BITS // 8), dtype=np.uint8)
+    for row in rows.collect():
+        bits[row.row] = np.frombuffer(row.bits, dtype=np.uint8)
+    return bits.reshape(-1)
+
+
+def _candidates(lengths: Iterable[int], bits: np.ndarray) -> Callable[[], Callable[[pa.Array], pa.Array]]:
+    """Finds the windows of documents whose fingerprint may be one of the benchmark's."""
+
+    def prepare():
+        splitter = WordSplitter(ASCII_PUNCTUATION, fold_case=True)
+
+        def work(texts: pa.Array) -> pa.Array:
+            words, found = splitter.split(texts), []
+            for length in lengths:
+                hashes, inside = sequence_hashes(words, length)
+                if not len(hashes):
+                    continue
+                place = (fingerprints(words, length) if length == WINDOW else hashes) >> np.uint64(64 - MAP_BITS)
+                inside &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                starts = np.flatnonzero(inside)
+                found.append((starts, np.full(len(starts), length), hashes[starts].view(np.int64)))
+            starts, of_length, hashes = (np.concatenate(x) for x in zip(*found)) if found else [np.empty(0, np.int64)] * 3
+            order = np.argsort(starts, kind="stable")
+            starts = starts[order]
+            within = (starts - words.rows[words.row_of()[starts]]).astype(np.int32)
+            columns = [pa.array(within), pa.array(of_length[order].astype(np.int32)), pa.array(hashes[order])]
+            windows = pa.ListArray.from_arrays(
+                np.searchsorted(starts, words.rows).astype(np.int32), pa.StructArray.from_arrays(columns, names=CANDIDATE.names)
+            )
+            return pa.StructArray.from_arrays([pa.array(words.counts), windows], names=CANDIDATES.names)
+
+        return work
+
+    return prepare
+
+
+def _find_by_join(docs: DataFrame, items: DataFrame, into: str, columns: list[str]) -> DataFrame:
+    """``find_contamination`` for a benchmark of any size."""
+    windows = materialize(_window_table(items))
+    lengths = sorted(row.length for row in windows.select("length").distinct().collect())
+    found, row = free_name(docs, "found"), free_name(docs, "row")
+    probed = map_texts(docs, "text", found, CANDIDATES, _candidates(lengths, _bit_map(windows)), columns)
+    # Stored, so that each row keeps its number.
+    probed = materialize(probed.withColumn(row, F.monotonically_increasing_id()))
+    candidates = probed.select(F.col(row).alias("at"), F.explode(F.col(found).windows).alias("window")).select("at", "window.*")
+    hits = materialize(join_on_hot_key(candidates, windows.select("hash").distinct(), "hash"))
+    covered = F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.col("length") - 1)))
+    words = hits.groupBy("at").agg(F.array_sort(F.array_distinct(covered)).alias("hit_words"))
+    named = join_on_hot_key(hits.select("at", "hash").distinct(), windows.select("hash", "item_id").distinct(), "hash")
+    ids = named.groupBy("at").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+    both = words.join(ids, "at").select(F.col("at").alias(row), F.struct("hit_words", "item_ids").alias(free_name(probed, "hit")))
+    hit = F.col(both.columns[1])
+    result = F.struct(
+        F.col(found).n_words.alias("n_words"),
+        F.coalesce(hit.hit_words, F.array().cast("array<int>")).alias("hit_words"),
+        F.coalesce(hit.item_ids, F.array().cast("array<string>")).alias("item_ids"),
+    )
+    return probed.join(both, row, "left").select(*columns, result.alias(into))
 
 
 def find_contamination(
@@ -150,32 +237,20 @@ def find_contamination(
     windows, as text, sorted). Words are runs of letters, digits and non-ASCII characters,
     with A-Z read as a-z.
 
-    The benchmark is small beside the corpus: its index is sent to the executors and the
-    documents are not shuffled. A benchmark over ``block_bytes`` is sent in blocks, each
-    of which all documents pass.
+    The index of a benchmark of up to ``block_bytes`` is sent to the executors and the
+    documents are not shuffled. Windows of a larger one are joined with those of the documents
+    that may match. Either way documents are read once, and the results are the same.
 
     A NULL or empty text has no words and no hits; an item without an id or words is left
     out; repeated items count once, repeated documents each get their row. ``keep`` names
     the columns of ``docs`` to return (default: all).
     """
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
-    found, columns, parts = docs, docs.columns if keep is None else keep, []
-    for block in _blocks(items.dropna(), block_bytes):
-        name = free_name(found, f"part{len(parts)}")
-        ids = np.array(block["item_id"].to_pylist(), dtype=object)
-        found = map_texts(found, "text", name, RESULT, _probe(index_items(block), ids), [*dict.fromkeys([*columns, "text"]), *parts])
-        parts.append(name)
-    if not parts:
-        return map_texts(docs, "text", into, RESULT, _probe([], np.empty(0, dtype=object)), keep)
-    if len(parts) == 1:
-        merged = F.col(parts[0])
-    else:
-        merged = F.struct(
-            F.col(parts[0]).n_words.alias("n_words"),
-            F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(p).hit_words for p in parts])))).alias("hit_words"),
-            F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(p).item_ids for p in parts])))).alias("item_ids"),
-        )
-    return found.select(*columns, merged.alias(into))
+    items = items.dropna()
+    if (items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0) > block_bytes:
+        return _find_by_join(docs, items, into, docs.columns if keep is None else keep)
+    block = items.toArrow()
+    return map_texts(docs, "text", into, RESULT, _probe(index_items(block), np.array(block["item_id"].to_pylist(), dtype=object)), keep)
 
 
 def is_contaminated(found: str = "contamination"):

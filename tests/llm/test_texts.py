@@ -141,7 +141,7 @@ def test_a_card_number_is_known_with_other_separators():
     assert [m.kind for m in document] == [personal_data.KINDS.index("card")] * 3 + [personal_data.NONE]
 
 
-def test_contamination_in_one_or_many_blocks(spark):
+def test_contamination_by_small_and_large_benchmarks(spark):
     # Made-up benchmark items, one of them shorter than a window.
     passage = " ".join(f"p{i}" for i in range(20))
     items = spark.createDataFrame([(1, passage), (2, "short item"), (3, None), (2, "short item")], "item_id long, text string")
@@ -151,10 +151,43 @@ def test_contamination_in_one_or_many_blocks(spark):
         got = by_id(decontamination.find_contamination(docs, items, block_bytes=size))
         assert [len(got[i].contamination.hit_words) for i in range(5)] == [20, 2, 0, 0, 0]
         assert [got[i].contamination.item_ids for i in range(3)] == [["1"], ["2"], []]
+    assert decontamination.find_contamination(docs.limit(0), items, block_bytes=80).isEmpty()
     empty = by_id(decontamination.find_contamination(docs, items.limit(0)))
     assert empty[0].contamination.n_words == 22 and not empty[0].contamination.hit_words
 
 
+def test_contamination_against_a_plain_search(spark):
+    # Random made-up texts of few different words, with repeated rows, a NULL id and clashing columns.
+    random = np.random.default_rng(9)
+    text = lambda n: " ".join(random.choice(["a", "b", "C,"], n))
+    items = [(i, text(n)) for i, n in enumerate([0, 1, 3, 6, 9, 12, 13, 14, 20, 40] * 3)]
+    copied = [text(5) + " " + random.choice([t for _, t in items[5:10]]) + " " + text(5) for _ in range(30)]
+    rows = [(i, t, "clash", "clash") for i, t in enumerate([None, "", *(text(n) for n in range(2, 60)), *copied])]
+    rows += [rows[-1], (None, rows[-1][1], "clash", "clash")]
+    cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
+    windows = {}
+    for i, t in items:
+        words = cut(t)
+        for k in range(max(1, len(words) - 12) if words else 0):
+            windows.setdefault(tuple(words[k : k + 13]), set()).add(str(i))
+    expected = Counter()
+    for i, t, *_ in rows:
+        words, hit, ids = cut(t), set(), set()
+        for window, owners in windows.items():
+            for k in range(len(words) - len(window) + 1):
+                if tuple(words[k : k + len(window)]) == window:
+                    hit.update(range(k, k + len(window)))
+                    ids |= owners
+        expected[i, len(words), tuple(sorted(hit)), tuple(sorted(ids))] += 1
+    docs = spark.createDataFrame(rows, "doc_id long, text string, found string, row string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for size in (decontamination.BLOCK_BYTES, 100):
+        got = decontamination.find_contamination(docs, benchmark, block_bytes=size)
+        assert got.columns == ["doc_id", "text", "found", "row", "contamination"]
+        found = ((r.doc_id, r.contamination) for r in got.collect())
+        assert Counter((i, c.n_words, tuple(c.hit_words), tuple(c.item_ids)) for i, c in found) == expected
+
+
 def test_toxicity_on_held_out_documents(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = toxicity.toxicity_scores(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
