@@ -172,8 +172,8 @@ class Rejoined(io.RawIOBase):
         return n
 
 
-def parse_records(data: io.BufferedIOBase, chunk_bytes: int = SEGMENT_BYTES) -> Iterator[tuple[dict[str, str], int, bytes]]:
-    """Header fields, chunk number and chunk of each record, by the lengths that the headers give.
+def parse_records(data: io.BufferedIOBase, chunk_bytes: int = SEGMENT_BYTES) -> Iterator[tuple[dict[str, str], int, bytes, int]]:
+    """Header fields, chunk number, chunk and bytes after it of each record, by the lengths in the headers.
 
     A payload longer than ``chunk_bytes`` comes in several chunks, an empty one in one. The
     head of an HTTP response is not part of it.
@@ -193,22 +193,23 @@ def parse_records(data: io.BufferedIOBase, chunk_bytes: int = SEGMENT_BYTES) ->
                     break
         while left or not number:
             chunk = data.read(min(left, chunk_bytes))
-            if left and not chunk:
+            if len(chunk) < min(left, chunk_bytes):
                 raise EOFError(f"record {fields['warc-record-id']} is cut short")
-            yield fields, number, chunk
-            left, number = left - len(chunk), number + 1
+            left -= len(chunk)
+            yield fields, number, chunk, left
+            number += 1
 
 
 def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """The chunk table of the archives in ``folder``: a row per record, segment and chunk number.
 
-    Spark reads and unpacks each file piece by piece, so no task holds a whole file or a whole
-    long record.
+    ``is_whole`` marks records of a single chunk. Spark reads and unpacks each file piece by
+    piece, so no task holds a whole file or a whole long record.
     """
     number, text = pa.int64(), pa.string()
     schema = pa.schema(
         [("record_id", text), ("segment", number), ("chunk", number), ("type", text), ("page_id", number)]
-        + [("refers_to", number), ("digest", text), ("size", number), ("payload", pa.binary())]
+        + [("refers_to", number), ("digest", text), ("size", number), ("is_whole", pa.bool_()), ("payload", pa.binary())]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,13 +225,14 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = SEGMENT_BYT
                 whole(fields.get("x-refers-to-page")),
                 fields["warc-payload-digest"].removeprefix("sha1:"),
                 int(fields["x-payload-length"]),
+                not (chunk or left or "warc-segment-number" in fields),
                 payload,
             )
-            for fields, chunk, payload in parse_records(io.BufferedReader(Rejoined(lines)), chunk_bytes)
+            for fields, chunk, payload, left in parse_records(io.BufferedReader(Rejoined(lines)), chunk_bytes)
         )
         return _batches(rows, schema, lambda row: len(row[-1]))
 
-    columns = "record_id string, segment long, chunk long, type string, page_id long, refers_to long, digest string, size long, payload binary"
+    columns = "record_id string, segment long, chunk long, type string, page_id long, refers_to long, digest string, size long, is_whole boolean, payload binary"
     lines = spark.read.schema("value string").option("lineSep", RECORD_END).text(folder)
     return lines.select(F.col("value").cast("binary").alias("value")).mapInArrow(run, columns)
 
@@ -238,7 +240,8 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = SEGMENT_BYT
 def verify_records(chunks: DataFrame) -> DataFrame:
     """One row per record with the size and digest of what was read; a revisit has those of its header.
 
-    Chunks arrive by record and number, and one running digest goes from chunk to chunk.
+    Records of one chunk are digested where they are read. Chunks of longer ones arrive by record
+    and number, and one running digest goes from chunk to chunk.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +251,8 @@ def verify_records(chunks: DataFrame) -> DataFrame:
             row = {name: current[name] for name in ("page_id", "refers_to")}
             if current["type"] == "revisit":
                 return row | {"record_type": "revisit", "payload_bytes": current["size"], "payload_digest": current["digest"]}
-            return row | {"record_type": "response", "payload_bytes": size, "payload_digest": digest_text(digest.digest())}
+            read = bytes.fromhex(current["read_digest"]) if current["is_whole"] else digest.digest()
+            return row | {"record_type": "response", "payload_bytes": size, "payload_digest": digest_text(read)}
 
         for batch in batches:
             done = []
@@ -257,14 +261,21 @@ def verify_records(chunks: DataFrame) -> DataFrame:
                     if current is not None:
                         done.append(finished())
                     current, digest, size = row, hashlib.sha1(), 0
-                digest.update(row["payload"])
-                size += len(row["payload"])
+                digest.update(row["payload"] or b"")
+                size += row["read_bytes"]
             yield pa.RecordBatch.from_pylist(done, schema)
         if current is not None:
             yield pa.RecordBatch.from_pylist([finished()], schema)
 
     text, number = pa.string(), pa.int64()
     schema = pa.schema([("page_id", number), ("payload_bytes", number), ("payload_digest", text), ("record_type", text), ("refers_to", number)])
+    chunks = chunks.withColumns(
+        {
+            "read_bytes": F.length("payload"),
+            "read_digest": F.when(F.col("is_whole"), F.sha1("payload")),
+            "payload": F.when(~F.col("is_whole"), F.col("payload")),
+        }
+    )
     ordered = chunks.repartition("record_id").sortWithinPartitions("record_id", "segment", "chunk")
     return ordered.mapInArrow(run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 

@@ -153,7 +153,7 @@ def test_archives_read_back_what_was_written(spark):
     assert got == expected
 
     lines = (line for r in spark.read.option("lineSep", web_archive.RECORD_END).text(folder).collect() for line in [r.value.encode()])
-    heads = [fields for fields, n, _ in web_archive.parse_records(io.BufferedReader(web_archive.Rejoined(lines))) if n == 0]
+    heads = [fields for fields, n, *_ in web_archive.parse_records(io.BufferedReader(web_archive.Rejoined(lines))) if n == 0]
     names = {h["warc-record-id"] for h in heads}
     assert len(names) == len(heads)
     responses = {h["warc-record-id"] for h in heads if h["warc-type"] == "response"}
