@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineloom.operators.layers import waves
@@ -287,6 +287,33 @@ def write_mode_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lost_lineage_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inputs and outputs that belong together although jobs write their paths differently.
+
+    Lineage joins paths as stored, so it misses these links. For the comparison s3a and s3n count
+    as s3, and one ``/`` at the end is dropped. ``link``: the paths are then the ``same``, or the
+    input lies ``inside`` the output or ``around`` it. ``plans`` read the input.
+    """
+    plans = _plans(spark, tables_dir)
+    sources = "flatten(transform(coalesce(reads, array()), r -> coalesce(r.inputSources, cast(array() AS array<string>))))"
+    even = lambda path: F.regexp_replace(F.regexp_replace(path, "^s3[an]://", "s3://"), r"/\z", "")
+    read = plans.select(F.explode(F.array_distinct(F.expr(sources))).alias("input_source")).where("input_source IS NOT NULL")
+    inputs = read.groupBy("input_source").agg(F.count("*").alias("plans")).withColumn("input", even("input_source"))
+    outputs = plans.where("output_source IS NOT NULL").select("output_source").distinct().withColumn("output", even("output_source"))
+
+    def folders(path: str) -> Column:
+        """The path itself and every folder above it."""
+        parts = F.split(path, "/")
+        return F.explode(F.transform(parts, lambda _, i: F.array_join(F.slice(parts, 1, i + 1), "/")))
+
+    within = inputs.withColumn("output", folders("input")).join(outputs, "output").where("input_source != output_source")
+    around = outputs.withColumn("input", folders("output")).where("input != output").join(inputs, "input")
+    link = F.when(F.col("input") == F.col("output"), "same").otherwise("inside")
+    return within.select("input_source", "output_source", link.alias("link"), "plans").unionByName(
+        around.select("input_source", "output_source", F.lit("around").alias("link"), "plans")
+    )
+
+
 def lineage_by_application(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the lineage of each application's plans resolves.
 

@@ -320,6 +320,21 @@ WHERE os IS NOT NULL AND ap IS NOT NULL
 GROUP BY os HAVING count_if(ap) > 0 AND count_if(NOT ap) > 0
 """
 
+LOST_LINEAGE_LINKS_SQL = PLAN_PARTS_CTE + """,
+read AS (
+  SELECT DISTINCT json_extract_string(p, '$.id') AS id, json_extract_string(s, '$') AS stored
+  FROM (SELECT p, unnest(json_extract(p, '$.operations.reads[*].inputSources[*]')) AS s FROM plans)),
+inputs AS (
+  SELECT stored, count(*) AS n, regexp_replace(regexp_replace(stored, '^s3[an]://', 's3://'), '/$', '') AS path
+  FROM read WHERE stored IS NOT NULL GROUP BY stored),
+outputs AS (
+  SELECT DISTINCT stored, regexp_replace(regexp_replace(stored, '^s3[an]://', 's3://'), '/$', '') AS path
+  FROM (SELECT json_extract_string(p, '$.operations.write.outputSource') AS stored FROM plans) WHERE stored IS NOT NULL)
+SELECT i.stored, o.stored, CASE WHEN i.path = o.path THEN 'same' WHEN starts_with(i.path, o.path || '/') THEN 'inside' ELSE 'around' END, n
+FROM inputs i JOIN outputs o ON i.stored != o.stored
+ AND (i.path = o.path OR starts_with(i.path, o.path || '/') OR starts_with(o.path, i.path || '/'))
+"""
+
 LINEAGE_BY_APPLICATION_SQL = PLAN_PARTS_CTE.replace(DOCUMENTS_CTE, _MESSAGE_PLANS_CTE) + """,
 senders AS (
   SELECT DISTINCT application_id, json_extract_string(j, '$.id') AS pid FROM (

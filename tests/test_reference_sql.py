@@ -67,6 +67,7 @@ CASES = {
     "top_domains_by_views": (page_views.top_domains_by_views, P.TOP_DOMAINS_BY_VIEWS_SQL),
     "domain_views_daily": (page_views.domain_views_daily, P.DOMAIN_VIEWS_DAILY_SQL),
     "page_view_dedup": (page_views.page_view_dedup, P.PAGE_VIEW_DEDUP_SQL),
+    "lost_lineage_links": (lineage.lost_lineage_links, L.LOST_LINEAGE_LINKS_SQL),
     "write_mode_conflicts": (lineage.write_mode_conflicts, L.WRITE_MODE_CONFLICTS_SQL),
     "archive_coverage": (archive.archive_coverage, A.ARCHIVE_COVERAGE_SQL),
     "lineage_by_application": (lineage.lineage_by_application, L.LINEAGE_BY_APPLICATION_SQL),
