@@ -20,6 +20,9 @@ INDEX_COLUMNS = [
     "application_id", "seq", "plan_id", "application", "timestamp", "run_date", "path", "fs_uri", "fs_path",
 ]
 
+#: A run date gets one more file for every so many envelopes in a batch.
+FILE_ENVELOPES = 20_000
+
 
 def start_archive_dispatch(
     messages: DataFrame,
@@ -36,9 +39,12 @@ def start_archive_dispatch(
         plans = batch.where(F.col("kind") == "plan").persist()
         try:
             envelopes = run_envelopes(plans, app_runs, dispatcher=dispatcher, deduplicate=False).persist()
+            slices = 1 + envelopes.count() // FILE_ENVELOPES
             (
                 envelope_lines(envelopes)
                 .withColumn("batch", F.lit(batch_id))
+                # Few files for each run date, not one from every task.
+                .repartition("run_date", F.pmod(F.xxhash64("path", "timestamp", "applicationId"), F.lit(slices)))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("run_date", "batch")

@@ -1,12 +1,16 @@
 """Streaming jobs give the batch result whatever the arrival order, across a restart."""
 
 import datetime as dt
+import glob
 import json
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from lineloom.operators.pairing import pair_events
 from lineloom.streaming import page_views as s_views
+from lineloom.streaming.archive import start_archive_dispatch
 from lineloom.streaming.lineage import lineage_of_messages, read_lineage_table, start_lineage_table
 from lineloom.streaming.pairing import read_event_pairs, start_event_pairing
 
@@ -97,3 +101,23 @@ def test_archive_and_lineage_streams_resume(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "out", "rejected")).count() == 1
     got_lineage = {tuple(r) for r in read_lineage_table(spark, os.path.join(scratch, "lineage")).collect()}
     assert got_lineage == {tuple(r) for r in lineage_of_messages(whole).collect()}
+
+
+def test_a_run_date_gets_few_archive_files(spark, scratch):
+    # Made up for the test: plan messages of one application on two days.
+    messages = spark.range(0, 200, 1, 8).select(
+        F.lit("app").alias("application_id"),
+        F.col("id").alias("seq"),
+        F.lit("plan").alias("kind"),
+        F.expr("timestamp_ntz'2026-01-01 10:00:00' + make_interval(0, 0, 0, cast(id % 2 AS int))").alias("received_at"),
+        F.format_string('{"id": "p%d"}', "id").alias("body"),
+    )
+    messages.write.parquet(f"{scratch}/landing")
+    apps = spark.sql(
+        "SELECT 'app' AS application_id, 'a' AS app_name, 'a' AS program_name, 's3://b/x' AS archive_folder, "
+        "'s' AS sidecar_file, 'aws' AS dispatcher"
+    )
+    stream = spark.readStream.schema(messages.schema).parquet(f"{scratch}/landing")
+    start_archive_dispatch(stream, apps, f"{scratch}/out", f"{scratch}/chk").awaitTermination()
+    assert spark.read.json(f"{scratch}/out/archive").count() == 200
+    assert len(glob.glob(f"{scratch}/out/archive/run_date=*/batch=*/*.json")) == 2
