@@ -35,12 +35,14 @@ def start_lineage_table(messages: DataFrame, table: str, checkpoint: str, **trig
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()
+        # Parsed once for the lineage and the list of plans.
+        plans = batch_plans(kept).persist()
         try:
-            plans = batch_plans(kept)
             column_lineage(plans).write.mode("overwrite").parquet(f"{table}/lineage/batch={batch_id}")
             plans.select("plan_id").write.mode("overwrite").parquet(f"{table}/plans/batch={batch_id}")
             unparsable_plans(kept).write.mode("overwrite").parquet(f"{table}/rejected/batch={batch_id}")
         finally:
+            plans.unpersist()
             kept.unpersist()
 
     return (
